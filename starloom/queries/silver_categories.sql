@@ -1,0 +1,2 @@
+-- Categories copied unchanged.
+SELECT id, cat, subcat, maintenance FROM erp_px_cat_g1v2
