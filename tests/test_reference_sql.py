@@ -1,0 +1,35 @@
+"""Every job that has a plain-SQL statement gives the same rows as DuckDB.
+
+Run on the mid-size table set and on the small odd set, which holds nulls,
+repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from starloom.queries import all_reference_sql
+from starloom.queries.registry import JOBS
+from tests.compare import assert_same_rows
+
+# Columns that carry the run's load time, which SQL cannot know.
+LOAD_TIME = "dwh_create_date"
+
+NAMES = sorted(n for n in all_reference_sql() if n in JOBS)
+
+
+def _check(spark, tables_dir, name):
+    df = JOBS[name](spark, tables_dir)
+    if LOAD_TIME in df.columns and name != "audit_stamp":
+        df = df.drop(LOAD_TIME)
+    return assert_same_rows(df, tables_dir, all_reference_sql()[name])
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_mid_tables(spark, mid_dir, name):
+    _check(spark, mid_dir, name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_odd_tables(spark, odd_dir, name):
+    _check(spark, odd_dir, name)
