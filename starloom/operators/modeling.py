@@ -166,13 +166,16 @@ def lookup(
     right_key: Column,
     broadcast_rows: int = BROADCAST_ROWS,
     salts: int | None = None,
+    extra: Column | None = None,
 ) -> DataFrame:
     """Left outer equi-join of ``left`` to ``right`` on computed keys.
 
     The two sides must have disjoint column names; the result holds all left
     columns, then all right columns.  Unmatched left rows survive with NULLs,
     NULL keys never match and several matching right rows multiply the left
-    row.
+    row.  ``extra`` is an additional join condition over the columns of both
+    sides (for example a date range); a left row with no right row meeting
+    both conditions still appears once, with NULLs.
 
     Strategy: a right side of at most ``broadcast_rows`` rows (measured) is
     broadcast, so the left side is never shuffled.  A larger right side is
@@ -186,11 +189,14 @@ def lookup(
     out = left.columns + right.columns
     l = left.withColumn("_lk", left_key)
     r = right.withColumn("_rk", right_key)
+    base = F.col("_lk") == F.col("_rk")
+    if extra is not None:
+        base = base & extra
     if row_count_at_most(right, broadcast_rows):
-        return l.join(F.broadcast(r), F.col("_lk") == F.col("_rk"), "left").select(*out)
+        return l.join(F.broadcast(r), base, "left").select(*out)
     hot = hot_keys(l, "_lk")
     if not hot:
-        return l.join(r, F.col("_lk") == F.col("_rk"), "left").select(*out)
+        return l.join(r, base, "left").select(*out)
     n = max(2, salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     l = l.withColumn(
         "_ls",
@@ -204,5 +210,17 @@ def lookup(
             )
         ),
     )
-    cond = (F.col("_lk") == F.col("_rk")) & (F.col("_ls") == F.col("_rs"))
+    cond = base & (F.col("_ls") == F.col("_rs"))
     return l.join(r, cond, "left").select(*out)
+
+
+def keep_keys(df: DataFrame, keys: DataFrame, on: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Rows of ``df`` whose ``on`` value occurs in the one-column ``keys``.
+
+    A left-semi join; the key set is broadcast when its measured size allows,
+    otherwise both sides shuffle and AQE splits skewed partitions.
+    """
+    keys = keys.select(F.col(keys.columns[0]).alias(on)).distinct()
+    if row_count_at_most(keys, broadcast_rows):
+        keys = F.broadcast(keys)
+    return df.join(keys, on, "left_semi")

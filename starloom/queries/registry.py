@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.queries import cleansing, star
+from starloom.queries import cleansing, quality, reports, star
 
 JOBS = {
     "trim_text": cleansing.trim_text,
@@ -34,4 +34,33 @@ JOBS = {
     "enrich_customers": star.enrich_customers,
     "enrich_products": star.enrich_products,
     "lookup_surrogate_keys": star.lookup_surrogate_keys,
+    "dq_duplicate_keys": quality.dq_duplicate_keys,
+    "dq_inspect_key": quality.dq_inspect_key,
+    "dq_untrimmed": quality.dq_untrimmed,
+    "dq_null_or_negative": quality.dq_null_or_negative,
+    "dq_value_domain": quality.dq_value_domain,
+    "dq_inverted_ranges": quality.dq_inverted_ranges,
+    "dq_validity_preview": quality.dq_validity_preview,
+    "dq_invalid_int_dates": quality.dq_invalid_int_dates,
+    "dq_date_order": quality.dq_date_order,
+    "dq_measures": quality.dq_measures,
+    "dq_join_fanout": quality.dq_join_fanout,
+    "dq_current_unique": quality.dq_current_unique,
+    "dq_unresolved_keys": quality.dq_unresolved_keys,
+    "dq_missing_category": quality.dq_missing_category,
+    "dq_overlapping_ranges": quality.dq_overlapping_ranges,
+    "dq_row_count_reconcile": quality.dq_row_count_reconcile,
+    "dq_null_profile": quality.dq_null_profile,
+    "dq_repeated_lines": quality.dq_repeated_lines,
+    "quality_report": quality.quality_report,
+    "sales_by_category_month": reports.sales_by_category_month,
+    "sales_by_country_year": reports.sales_by_country_year,
+    "top_products_by_revenue": reports.top_products_by_revenue,
+    "customer_order_summary": reports.customer_order_summary,
+    "sales_asof_product_version": reports.sales_asof_product_version,
+    "shipping_lead_time": reports.shipping_lead_time,
+    "approx_column_profile": reports.approx_column_profile,
+    "approx_distinct_customers_by_month": reports.approx_distinct_customers_by_month,
+    "approx_amount_quantiles": reports.approx_amount_quantiles,
+    "approx_top_products": reports.approx_top_products,
 }
