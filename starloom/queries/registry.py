@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.queries import cleansing, quality, reports, star
+from starloom.queries import cleansing, landing, quality, reports, star
 
 JOBS = {
     "trim_text": cleansing.trim_text,
@@ -63,4 +63,7 @@ JOBS = {
     "approx_distinct_customers_by_month": reports.approx_distinct_customers_by_month,
     "approx_amount_quantiles": reports.approx_amount_quantiles,
     "approx_top_products": reports.approx_top_products,
+    "csv_ingest": landing.csv_ingest,
+    "csv_rejects": landing.csv_rejects,
+    "landing_file_inventory": landing.landing_file_inventory,
 }
