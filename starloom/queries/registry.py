@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.queries import cleansing, landing, quality, reports, star
+from starloom.queries import cleansing, landing, loads, quality, reports, star
 
 JOBS = {
     "trim_text": cleansing.trim_text,
@@ -66,4 +66,13 @@ JOBS = {
     "csv_ingest": landing.csv_ingest,
     "csv_rejects": landing.csv_rejects,
     "landing_file_inventory": landing.landing_file_inventory,
+    "bronze_load": loads.bronze_load,
+    "silver_load": loads.silver_load,
+    "gold_publish": loads.gold_publish,
+    "warehouse_refresh": loads.warehouse_refresh,
+    "load_audit": loads.load_audit,
+    "full_refresh": loads.full_refresh,
+    "refresh_restart": loads.refresh_restart,
+    "silver_dry_run": loads.silver_dry_run,
+    "layer_setup": loads.layer_setup,
 }
