@@ -82,14 +82,17 @@ def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame, load_time=None, on_invalid_date: str = "error") -> DataFrame:
+def clean_sales(
+    raw: DataFrame, load_time=None, on_invalid_date: str = "error", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every order line: integer dates parsed, amount and price repaired.
 
     A pure projection: no shuffle, one output row per input row.  Both repairs
-    read the raw values.
+    read the raw values.  ``keep`` names extra input columns to carry in front.
     """
     a, q, p = "sls_sales", "sls_quantity", "sls_price"
     return raw.select(
+        *[F.col(c) for c in keep],
         F.col("sls_ord_num"),
         F.col("sls_prd_key"),
         F.col("sls_cust_id").cast("long").alias("sls_cust_id"),

@@ -20,7 +20,7 @@ def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted sales lines typed by position, with their file and line number."""
     lines = landing_lines(spark, tables_dir).where(F.col("feed") == "crm_sales")
-    return L.typed_rows(L.classify_lines(lines), "crm_sales", with_origin=True)
+    return L.typed_rows(L.classify_lines(lines), "crm_sales", origin=("file_name", "line_no"))
 
 
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.queries import cleansing, landing, loads, quality, reports, star
+from starloom.queries import cleansing, landing, loads, quality, reports, star, streams
 
 JOBS = {
     "trim_text": cleansing.trim_text,
@@ -75,4 +75,5 @@ JOBS = {
     "refresh_restart": loads.refresh_restart,
     "silver_dry_run": loads.silver_dry_run,
     "layer_setup": loads.layer_setup,
+    "customer_upsert": streams.customer_upsert,
 }

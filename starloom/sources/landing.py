@@ -174,13 +174,16 @@ def rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(classified: DataFrame, feed: Feed | str, with_origin: bool = False) -> DataFrame:
-    """Accepted lines of one feed, converted by position to the feed's raw schema."""
+def typed_rows(classified: DataFrame, feed: Feed | str, origin: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted lines of one feed, converted by position to the feed's raw schema.
+
+    ``origin`` names landing columns (such as ``file_name``, ``line_no``) to
+    carry in front of the typed columns.
+    """
     spec = FEED_BY_NAME[feed] if isinstance(feed, str) else feed
     accepted = classified.where((F.col("feed") == F.lit(spec.name)) & F.col("reason").isNull())
     cols = [
         _convert(_kind(fld.dataType), _field(i)).cast(fld.dataType).alias(fld.name)
         for i, fld in enumerate(spec.schema.fields)
     ]
-    origin = [F.col("file_name"), F.col("line_no")] if with_origin else []
-    return accepted.select(*origin, *cols)
+    return accepted.select(*[F.col(c) for c in origin], *cols)
