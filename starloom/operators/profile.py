@@ -40,11 +40,20 @@ def null_profile(df: DataFrame, table: str) -> DataFrame:
 
 
 def distinct_profile(df: DataFrame, table: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Exact rows and NULLs, and an approximate distinct count, of every column."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for name in df.columns:
-        c = F.col(name)
-        aggs.append(F.count_if(c.isNull()).alias(f"nulls__{name}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"distinct_estimate__{name}"))
-    wide = df.agg(*aggs)
-    return _stack(table, wide, df.columns, ["nulls", "distinct_estimate"])
+    """Exact rows and NULLs, and an approximate distinct count, of every column.
+
+    The columns are stacked into (column, value-as-text) pairs and grouped by
+    column, so each task keeps one HyperLogLog++ sketch per column and the
+    shuffle carries one partial row per column and task.  Text forms of
+    numbers and dates are distinct exactly when the values are.
+    """
+    entries = [
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        for c in df.columns
+    ]
+    stacked = df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    return stacked.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.approx_count_distinct("value", rsd).alias("distinct_estimate"),
+    ).select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_estimate")
