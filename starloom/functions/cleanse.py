@@ -97,19 +97,31 @@ def int_to_date(c: ColumnOrName, on_invalid: str = "error") -> Column:
     NULL, 0 and values whose decimal text (minus sign included) is not 8
     characters long give NULL.  An 8-character value that is not a real date
     raises (``on_invalid="error"``) or gives NULL (``on_invalid="null"``).
+
+    The parse is integer arithmetic (year, month and day by division, the
+    month's length from the calendar), so it runs in generated code without
+    formatting the number as text.
     """
-    raw = _col(c)
-    text = raw.cast("string")
-    plausible = (raw != F.lit(0)) & (F.length(text) == F.lit(8))
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    if on_invalid not in ("error", "null"):
+        raise ValueError(f"on_invalid must be 'error' or 'null', not {on_invalid!r}")
+    v = _col(c)
+    eight_digits = (v >= F.lit(10_000_000)) & (v <= F.lit(99_999_999))
+    minus_seven = (v <= F.lit(-1_000_000)) & (v >= F.lit(-9_999_999))
+    year = F.call_function("div", v, F.lit(10_000)).cast("int")
+    month = F.pmod(F.call_function("div", v, F.lit(100)), F.lit(100)).cast("int")
+    day = F.pmod(v, F.lit(100)).cast("int")
+    month_ok = (month >= F.lit(1)) & (month <= F.lit(12))
+    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    parsed = F.when(
+        eight_digits & month_ok,
+        F.when((day >= F.lit(1)) & (day <= days_in_month), F.make_date(year, month, day)),
+    )
     if on_invalid == "error":
         parsed = F.coalesce(
             parsed,
-            F.raise_error(F.concat(F.lit("invalid yyyymmdd date: "), text)).cast("date"),
+            F.raise_error(F.concat(F.lit("invalid yyyymmdd date: "), v.cast("string"))).cast("date"),
         )
-    elif on_invalid != "null":
-        raise ValueError(f"on_invalid must be 'error' or 'null', not {on_invalid!r}")
-    return F.when(plausible, parsed)
+    return F.when(eight_digits | minus_seven, parsed)
 
 
 def expected_amount(qty: ColumnOrName, price: ColumnOrName) -> Column:

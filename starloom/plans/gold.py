@@ -105,23 +105,31 @@ def dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     return number_rows(rows, order, "product_key").select("product_key", *DIM_PRODUCT_COLUMNS)
 
 
-def resolve_keys(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def resolve_keys(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    product_columns: tuple[str, ...] = (),
+    customer_columns: tuple[str, ...] = (),
+) -> DataFrame:
     """Clean order lines with the dimension surrogate keys attached.
 
     Product numbers compare through :func:`fold`, customer ids exactly; an
     unmatched line keeps a NULL key and several matches multiply the line.
+    ``product_columns`` / ``customer_columns`` name dimension attributes to
+    carry along in the same join (so a report never joins the fact to a
+    dimension a second time).
     """
-    prod = products.select("product_key", F.col("product_number").alias("_prd_number"))
-    cust = customers.select("customer_key", F.col("customer_id").alias("_cust_id"))
+    prod = products.select("product_key", F.col("product_number").alias("_prd_number"), *product_columns)
+    cust = customers.select("customer_key", F.col("customer_id").alias("_cust_id"), *customer_columns)
     with_prod = lookup(sales, prod, fold("sls_prd_key"), fold("_prd_number"))
     with_cust = lookup(with_prod, cust, F.col("sls_cust_id"), F.col("_cust_id"))
     return with_cust.drop("_prd_number", "_cust_id")
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales fact: every clean line with natural keys replaced by surrogate keys."""
-    r = resolve_keys(sales, products, customers)
-    return r.select(
+def fact_columns(resolved: DataFrame, *extra: str) -> DataFrame:
+    """The fact's columns (plus ``extra``) from resolved order lines."""
+    return resolved.select(
         F.col("sls_ord_num").alias("sales_order_number"),
         "product_key",
         "customer_key",
@@ -131,9 +139,15 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_sales").alias("sale_amt"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *extra,
     )
 
 
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sales fact: every clean line with natural keys replaced by surrogate keys."""
+    return fact_columns(resolve_keys(sales, products, customers))
+
+
 def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The three star tables from the clean tables (keyed by raw table name)."""
     customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])

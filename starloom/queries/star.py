@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.modeling import lookup
 from starloom.plans import gold as G
 from starloom.plans import silver as S
 from starloom.sources.tables import read_raw, read_table
@@ -105,18 +104,21 @@ def fact_with_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_with_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact rows with their product's category (NULL for an unresolved key)."""
-    star = star_tables(spark, tables_dir)
-    prod = star["dim_product"].select(
-        F.col("product_key").alias("_pk"), "category_name", "product_number"
+    """Fact rows with their product's category and number (NULL for an unresolved key)."""
+    products = dim_product(spark, tables_dir)
+    customers = dim_customers(spark, tables_dir)
+    resolved = G.resolve_keys(
+        silver_sales(spark, tables_dir), products, customers,
+        product_columns=("category_name", "product_number"),
     )
-    joined = lookup(star["fact_sales"], prod, F.col("product_key"), F.col("_pk"))
-    return joined.drop("_pk")
+    return G.fact_columns(resolved, "category_name", "product_number")
 
 
 def fact_with_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows with their customer's country (NULL for an unresolved key)."""
-    star = star_tables(spark, tables_dir)
-    cust = star["dim_customers"].select(F.col("customer_key").alias("_ck"), "country")
-    joined = lookup(star["fact_sales"], cust, F.col("customer_key"), F.col("_ck"))
-    return joined.drop("_ck")
+    products = dim_product(spark, tables_dir)
+    customers = dim_customers(spark, tables_dir)
+    resolved = G.resolve_keys(
+        silver_sales(spark, tables_dir), products, customers, customer_columns=("country",)
+    )
+    return G.fact_columns(resolved, "country")
