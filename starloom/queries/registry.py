@@ -76,4 +76,5 @@ JOBS = {
     "silver_dry_run": loads.silver_dry_run,
     "layer_setup": loads.layer_setup,
     "customer_upsert": streams.customer_upsert,
+    "sales_margin_by_category_month": reports.sales_margin_by_category_month,
 }

@@ -153,3 +153,32 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines_estimate")
     )
     return counts.where(F.col("lines_estimate") >= F.lit(HEAVY_SHARE * total))
+
+
+def sales_margin_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost of goods and margin per category id and order month.
+
+    Each clean order line is matched to the product version valid on its
+    order date (as in :func:`sales_asof_product_version`); its cost is the
+    quantity times that version's cost.  Lines without a valid version fall
+    in a NULL category with NULL cost.  One row per (cat_id, order_month):
+    lines, revenue (sum of clean amounts), cost and margin = revenue - cost.
+    """
+    sales = star.silver_sales(spark, tables_dir).select(
+        "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"
+    )
+    versions = star.silver_products(spark, tables_dir).select(
+        "cat_id", F.col("prd_key").alias("_v_key"), "prd_cost",
+        F.col("prd_start_dt").alias("_v_start"), F.col("prd_end_dt").alias("_v_end"),
+    )
+    in_range = (F.col("_v_start") <= F.col("sls_order_dt")) & (
+        F.col("_v_end").isNull() | (F.col("sls_order_dt") <= F.col("_v_end"))
+    )
+    matched = lookup(sales, versions, fold("sls_prd_key"), fold("_v_key"), extra=in_range)
+    cost = F.col("sls_quantity").cast("long") * F.col("prd_cost")
+    out = matched.groupBy("cat_id", month_start("sls_order_dt").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _total("sls_sales").alias("revenue"),
+        F.sum(cost).cast("long").alias("cost"),
+    )
+    return out.withColumn("margin", F.col("revenue") - F.col("cost"))
