@@ -13,10 +13,16 @@ from pyspark.sql import types as T
 
 from starloom.session import checkpoint_dir
 
-# A right-hand side with at most this many rows is broadcast to every task.
-# The count is measured before the join, so the broadcast never grows with
-# the data unchecked.
-BROADCAST_ROWS = 2_000_000
+# A right-hand side is broadcast to every task only when it has at most this
+# many rows and its estimated size (rows times the schema's row width) is at
+# most BROADCAST_BYTES.  The count is measured before the join, so the
+# broadcast never grows with the data unchecked.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
+
+# Windows partitioned by a key run one key per task; they are used only when
+# the largest key group is measured to hold at most this many rows.
+WINDOW_GROUP_ROWS = 2_000_000
 
 # A left-hand key holding more than this share of the rows is "hot": its rows
 # are spread over several tasks instead of one.
@@ -71,23 +77,12 @@ def latest_per_key(
     return df.groupBy(*keys).agg(F.min_by(row, order).alias("_row")).select("_row.*")
 
 
-def next_start(
-    keys: Sequence[str], start: str, tiebreak: Sequence[str] = ()
-) -> Column:
-    """The start of the next version of the same key (NULL for the last)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak])
-    return F.lead(F.col(start)).over(w)
-
-
-def close_validity(
-    keys: Sequence[str], start: str, tiebreak: Sequence[str] = ()
-) -> Column:
+def end_before(next_start: Column) -> Column:
     """End date of a version: one day before the next version's start date.
 
-    The last version of a key stays open (NULL).  Versions with equal starts
-    are ordered by ``tiebreak`` and so may end before they start.
+    A NULL next start (the last version) leaves the version open (NULL).
     """
-    return F.date_sub(next_start(keys, start, tiebreak).cast("date"), 1)
+    return F.date_sub(next_start.cast("date"), 1)
 
 
 def current_rows(df: DataFrame, end: str) -> DataFrame:
@@ -131,6 +126,67 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def _width(dtype: T.DataType) -> int:
+    """Estimated bytes of one value (Spark's planning defaults)."""
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dtype, (T.ShortType, T.ByteType, T.BooleanType)):
+        return 2
+    if isinstance(dtype, T.StructType):
+        return sum(_width(f.dataType) for f in dtype.fields)
+    return 32
+
+
+def fits_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` is measured small enough to broadcast."""
+    width = max(8, sum(_width(f.dataType) for f in df.schema.fields))
+    return row_count_at_most(df, min(rows, size // width))
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest key group (a partially aggregated count)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def with_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    name: str,
+    max_group_rows: int = WINDOW_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the next row of the same key in ``order``.
+
+    The last row of each key gets NULL; NULL keys form one group and the
+    order is ascending with NULLs last.  When every key group is measured to
+    hold at most ``max_group_rows`` rows this is a ``lead`` window.  Otherwise
+    the rows are numbered in (keys, order) with :func:`number_rows` and each
+    row meets its successor through an equi-join on the unique row number, so
+    a key holding a large share of the rows is spread over all tasks.
+    """
+    if largest_group(df, keys) <= max_group_rows:
+        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+        return df.withColumn(name, F.lead(F.col(value)).over(w))
+    cols = df.columns
+    numbered = number_rows(df, [F.col(c).asc_nulls_last() for c in [*keys, *order]], "_rn")
+    successor = numbered.select(
+        (F.col("_rn") - 1).alias("_rn"),
+        *[F.col(k).alias(f"_next_{k}") for k in keys],
+        F.col(value).alias("_next_value"),
+    )
+    joined = numbered.join(successor, "_rn", "left")
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_next_{k}"))
+    return joined.select(*cols, F.when(same, F.col("_next_value")).alias(name))
+
+
 def hot_keys(
     df: DataFrame,
     key: str,
@@ -192,7 +248,7 @@ def lookup(
     base = F.col("_lk") == F.col("_rk")
     if extra is not None:
         base = base & extra
-    if row_count_at_most(right, broadcast_rows):
+    if fits_broadcast(right, broadcast_rows):
         return l.join(F.broadcast(r), base, "left").select(*out)
     hot = hot_keys(l, "_lk")
     if not hot:
@@ -221,6 +277,6 @@ def keep_keys(df: DataFrame, keys: DataFrame, on: str, broadcast_rows: int = BRO
     otherwise both sides shuffle and AQE splits skewed partitions.
     """
     keys = keys.select(F.col(keys.columns[0]).alias(on)).distinct()
-    if row_count_at_most(keys, broadcast_rows):
+    if fits_broadcast(keys, broadcast_rows):
         keys = F.broadcast(keys)
     return df.join(keys, on, "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import cleanse as C
 from starloom.functions.codes import CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE
-from starloom.operators.modeling import close_validity, latest_per_key
+from starloom.operators.modeling import WINDOW_GROUP_ROWS, end_before, latest_per_key, with_next
 
 # Date against which future birthdates are judged when none is given.
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
@@ -57,19 +57,19 @@ def clean_customers(raw: DataFrame, load_time=None) -> DataFrame:
     )
 
 
-def product_end_date() -> Column:
-    """Rebuilt end of each product version from the next version's start.
+def with_next_version_start(raw: DataFrame, max_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
+    """Raw product versions with ``_next_start``, the next version's start.
 
     Versions are rows with the same full raw key, ordered by start timestamp
-    then version id.  It must be computed on the raw key, before the key is
-    shortened.
+    then version id; it must run on the raw key, before the key is shortened.
     """
-    return close_validity(["prd_key"], "prd_start_dt", ["prd_id"])
+    return with_next(raw, ["prd_key"], ["prd_start_dt", "prd_id"], "prd_start_dt", "_next_start", max_group_rows)
 
 
-def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
+def clean_products(raw: DataFrame, load_time=None, max_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
     """Every product version: key split, cost filled, line decoded, validity rebuilt."""
-    return raw.select(
+    staged = with_next_version_start(raw, max_group_rows)
+    return staged.select(
         F.col("prd_id").cast("long").alias("prd_id"),
         C.category_id("prd_key").alias("cat_id"),
         C.product_number("prd_key").alias("prd_key"),
@@ -77,7 +77,7 @@ def clean_products(raw: DataFrame, load_time=None) -> DataFrame:
         C.fill_null("prd_cost", 0).cast("int").alias("prd_cost"),
         C.decode("prd_line", PRODUCT_LINE).alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        product_end_date().alias("prd_end_dt"),
+        end_before(F.col("_next_start")).alias("prd_end_dt"),
         load_time_column(load_time).alias("dwh_create_date"),
     )
 

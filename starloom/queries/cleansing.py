@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import cleanse as C
 from starloom.functions.codes import CRM_GENDER, ERP_GENDER, MARITAL_STATUS, PRODUCT_LINE
-from starloom.operators.modeling import current_rows, lookup, number_rows
+from starloom.operators.modeling import current_rows, end_before, lookup, number_rows
 from starloom.plans import silver as S
 from starloom.sources.tables import read_table
 
@@ -143,10 +143,10 @@ def dedupe_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validity_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw product version with its end rebuilt from the next version's start."""
     raw = read_table(spark, tables_dir, "crm_prd_info")
-    return raw.select(
+    return S.with_next_version_start(raw).select(
         "prd_id", "prd_key",
         F.col("prd_start_dt").cast("date").alias("start_date"),
-        S.product_end_date().alias("end_date"),
+        end_before(F.col("_next_start")).alias("end_date"),
     )
 
 

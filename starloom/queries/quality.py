@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import quality as Q
 from starloom.operators.intervals import overlapping_pairs
-from starloom.operators.modeling import current_rows, next_start
+from starloom.operators.modeling import current_rows
 from starloom.operators.profile import null_profile
 from starloom.plans import gold as G
 from starloom.plans import silver as S
@@ -61,8 +61,8 @@ def dq_inverted_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_validity_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source end timestamp of each raw version beside the one rebuilt from the next version."""
-    raw = read_table(spark, tables_dir, "crm_prd_info")
-    rebuilt = next_start(["prd_key"], "prd_start_dt", ["prd_id"]) - F.expr("INTERVAL 1 DAY")
+    raw = S.with_next_version_start(read_table(spark, tables_dir, "crm_prd_info"))
+    rebuilt = F.col("_next_start") - F.expr("INTERVAL 1 DAY")
     return raw.select(
         "prd_id", "prd_key", "prd_start_dt", "prd_end_dt",
         rebuilt.cast("timestamp_ntz").alias("rebuilt_end_dt"),

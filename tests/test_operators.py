@@ -6,11 +6,12 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.operators.intervals import overlapping_pairs
-from starloom.operators.modeling import latest_per_key, lookup, number_rows
+from starloom.operators.modeling import latest_per_key, lookup, number_rows, with_next
 from starloom.operators.profile import distinct_profile, null_profile
 
 
@@ -90,28 +91,52 @@ def _brute_pairs(rows):
     out = set()
     by_group = {}
     for g, i, s, e in rows:
+        g = g if g is not None else "<null>"
         by_group.setdefault(g, []).append((i, s, e))
         if e is not None and e < s:
-            out.add((i, i, g))
+            out.add((i, i, None if g == "<null>" else g))
     big = dt.date(9999, 12, 31)
     for g, items in by_group.items():
         for (i, s1, e1), (j, s2, e2) in itertools.combinations(items, 2):
             if max(s1, s2) <= min(e1 or big, e2 or big):
-                out.add((min(i, j), max(i, j), g))
+                out.add((min(i, j), max(i, j), None if g == "<null>" else g))
     return out
 
 
-def test_overlapping_pairs_matches_brute_force(spark):
+@pytest.mark.parametrize("max_group_rows", [10_000, 0])
+def test_overlapping_pairs_matches_brute_force(spark, max_group_rows):
     rng = random.Random(21)
     rows = []
     for i in range(400):
-        g = rng.choice(["A", "B", "C", "D"])
+        # Group "A" holds most intervals; None is a group of its own.
+        g = rng.choice(["A", "A", "A", "B", "C", None])
         s = dt.date(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 60))
         e = None if rng.random() < 0.2 else s + dt.timedelta(days=rng.randint(-5, 20))
         rows.append((g, i, s, e))
     df = spark.createDataFrame(rows, "g string, id long, s date, e date")
-    got = {tuple(r) for r in overlapping_pairs(df, ["g"], "id", "s", "e").collect()}
-    assert got == _brute_pairs(rows)
+    got = overlapping_pairs(df, ["g"], "id", "s", "e", max_group_rows=max_group_rows).collect()
+    assert len(got) == len(set(map(tuple, got)))
+    assert {tuple(r) for r in got} == _brute_pairs(rows)
+
+
+@pytest.mark.parametrize("max_group_rows", [10_000, 0])
+def test_with_next_matches_lead(spark, max_group_rows):
+    rng = random.Random(13)
+    rows = [
+        (rng.choice(["k1", "k1", "k1", "k2", None]), rng.randint(0, 40), i, rng.randint(0, 100))
+        for i in range(600)
+    ]
+    df = spark.createDataFrame(rows, "k string, s int, id long, v int")
+    got = with_next(df, ["k"], ["s", "id"], "v", "next_v", max_group_rows=max_group_rows)
+    by_key = {}
+    for k, s_, i, v in rows:
+        by_key.setdefault(k, []).append((s_, i, v))
+    expected = {}
+    for k, items in by_key.items():
+        items.sort()
+        for (s_, i, v), nxt in zip(items, items[1:] + [None]):
+            expected[i] = nxt[2] if nxt else None
+    assert {r.id: r.next_v for r in got.collect()} == expected
 
 
 def test_profiles_count_nulls_blanks_and_distincts(spark):
