@@ -110,17 +110,21 @@ def int_to_date(c: ColumnOrName, on_invalid: str = "error") -> Column:
     year = F.call_function("div", v, F.lit(10_000)).cast("int")
     month = F.pmod(F.call_function("div", v, F.lit(100)), F.lit(100)).cast("int")
     day = F.pmod(v, F.lit(100)).cast("int")
-    month_ok = (month >= F.lit(1)) & (month <= F.lit(12))
-    days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
-    parsed = F.when(
-        eight_digits & month_ok,
-        F.when((day >= F.lit(1)) & (day <= days_in_month), F.make_date(year, month, day)),
-    )
     if on_invalid == "error":
+        # make_date rejects an impossible date itself; the coalesce makes sure
+        # it stops the job in a session without ANSI mode as well.  Kept
+        # small so the generated code stays within the JIT's method limit.
         parsed = F.coalesce(
-            parsed,
+            F.when(eight_digits, F.make_date(year, month, day)),
             F.raise_error(F.concat(F.lit("invalid yyyymmdd date: "), v.cast("string"))).cast("date"),
         )
+    else:
+        month_ok = (month >= F.lit(1)) & (month <= F.lit(12))
+        days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+        parsed = F.when(
+            eight_digits & month_ok,
+            F.when((day >= F.lit(1)) & (day <= days_in_month), F.make_date(year, month, day)),
+        )
     return F.when(eight_digits | minus_seven, parsed)
 
 

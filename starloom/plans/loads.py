@@ -108,15 +108,18 @@ def run_steps(
 
 
 def stage_landing(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Parse the landing lines once and store the result, partitioned by feed.
+    """Parse the landing lines once and store the parse, partitioned by feed.
 
-    The raw tables and the quarantine are then written from the stored
-    parse, each reading only its own feed's partition.
+    The stored lines carry their line-level reason; file refusals are then
+    decided from the stored copy (a small per-file count), and the raw tables
+    and the quarantine are written from it, each reading only its own feed.
     """
-    classified = L.classify_lines(lines).select("feed", "file_name", "line_no", "line", "fields", "reason")
+    split = L.split_lines(L.first_deliveries(lines)).select(
+        "feed", "file_name", "line_no", "line", "fields", "line_reason"
+    )
     path = wh.path("bronze", STAGED_LINES)
-    classified.write.mode("overwrite").partitionBy("feed").parquet(path)
-    return wh.spark.read.parquet(path)
+    split.write.mode("overwrite").partitionBy("feed").parquet(path)
+    return L.refuse_files(wh.spark.read.parquet(path))
 
 
 def bronze_steps(wh: Warehouse, lines: DataFrame) -> list[Step]:

@@ -149,24 +149,31 @@ def _any(cols: list[Column]) -> Column:
     return out
 
 
-def classify_lines(lines: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
-    """Every data line of each file's first delivery with its final ``reason``.
+def refuse_files(data: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """Add the final ``reason`` to split data lines (see :func:`split_lines`).
 
-    ``reason`` is NULL for a loaded line.  Files with more than ``max_errors``
-    rejected lines are refused: their remaining lines get ``file_refused``.
+    Files with more than ``max_errors`` rejected lines are refused: their
+    otherwise accepted lines get ``file_refused``.  The refused files are a
+    per-file aggregate, broadcast when its measured size allows.
     """
-    data = split_lines(first_deliveries(lines))
     errors = data.groupBy("file_name").agg(F.count_if(F.col("line_reason").isNotNull()).alias("_errors"))
     refused = errors.where(F.col("_errors") > max_errors).select("file_name", F.lit(True).alias("_refused"))
     if row_count_at_most(refused, BROADCAST_ROWS):
         refused = F.broadcast(refused)
     with_refusal = data.join(refused, "file_name", "left")
-    reason = F.coalesce(
-        F.col("line_reason"), F.when(F.col("_refused"), F.lit("file_refused"))
-    )
+    reason = F.coalesce(F.col("line_reason"), F.when(F.col("_refused"), F.lit("file_refused")))
     return with_refusal.withColumn("reason", reason).drop("_refused")
 
 
+def classify_lines(lines: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """Every data line of each file's first delivery with its final ``reason``.
+
+    ``reason`` is NULL for a loaded line.  Files with more than ``max_errors``
+    rejected lines are refused: their remaining lines get ``file_refused``.
+    """
+    return refuse_files(split_lines(first_deliveries(lines)), max_errors)
+
+
 def rejects(classified: DataFrame) -> DataFrame:
     """Quarantine rows: every data line that was not loaded, with its reason."""
     return classified.where(F.col("reason").isNotNull()).select(

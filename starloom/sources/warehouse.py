@@ -79,9 +79,10 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             return
         path = self.path(layer, table)
-        empty = self.spark.createDataFrame([], schema)
-        if reset or not _has_data(self.spark, path):
-            empty.write.mode("overwrite").parquet(path)
+        # A table over a folder that does not exist yet reads as empty, so the
+        # folder is only written when a reset must empty existing data.
+        if reset and _has_data(self.spark, path):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
         self.spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet LOCATION '{path}'")
 
