@@ -5,6 +5,8 @@ gap-free surrogate keys and skew-aware lookups.
 from __future__ import annotations
 
 import math
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,21 +97,22 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
 
     A global ``row_number()`` window would run on a single task.  Instead the
     rows are range-partitioned and sorted on ``order``, each row is tagged with
-    its partition and its position in it, and the result is checkpointed so
-    the sampled range bounds are pinned.  The per-partition counts (one row
-    per partition) then give every partition its offset, which is broadcast.
+    its partition and its position in it, and the result is written once as
+    Parquet under the session's checkpoint folder (shared storage) and read
+    back, which pins the sampled range bounds and cuts the lineage.  The
+    per-partition counts (one row per partition) then give every partition
+    its offset, which is broadcast.
     ``order`` should be total (end with a unique column) for a stable result;
     fully identical rows may swap numbers, which changes no content.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     cols = df.columns
     tagged = df.orderBy(*order).select(
         *cols,
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mid"),
     )
-    pinned = tagged.checkpoint(eager=True)
+    pinned = materialize(tagged)
     counts = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -121,6 +124,19 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the files instead of
+    recomputing, and sampled or random values stay fixed) with a single
+    compressed write.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "starloom", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most limit+1)."""
     return df.limit(limit + 1).count() <= limit
