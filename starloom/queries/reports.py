@@ -1,117 +1,54 @@
-"""Sales reports over the star schema and approximate analytics."""
+"""Sales reports and approximate analytics computed from the raw tables."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.cleanse import fold, month_start
-from starloom.operators.modeling import lookup
 from starloom.operators.profile import distinct_profile
+from starloom.plans import reports as R
 from starloom.queries import star
 from starloom.sources.schemas import RAW_TABLES
 from starloom.sources.tables import read_raw, read_table
 
-# Accuracy of the percentile sketch: rank error at most 1/ACCURACY of n.
-PERCENTILE_ACCURACY = 10_000
-
-# A product is a heavy hitter when it holds at least this share of all lines.
-HEAVY_SHARE = 0.01
-
-
-def _total(c: str):
-    """Sum that ignores NULLs and is 0 when every value is NULL."""
-    return F.coalesce(F.sum(c), F.lit(0)).cast("long")
-
 
 def sales_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, quantity, lines and orders per product category and order month."""
-    fact = star.fact_with_products(spark, tables_dir)
-    return fact.groupBy("category_name", month_start("order_date").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("sales_order_number").alias("orders"),
-        _total("quantity").alias("quantity"),
-        _total("sale_amt").alias("revenue"),
-    )
+    return R.by_category_month(star.fact_with_products(spark, tables_dir))
 
 
 def sales_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, lines and distinct customers per customer country and order year."""
-    fact = star.fact_with_customers(spark, tables_dir)
-    return fact.groupBy("country", F.year("order_date").alias("order_year")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("customer_key").alias("customers"),
-        _total("sale_amt").alias("revenue"),
-    )
+    return R.by_country_year(star.fact_with_customers(spark, tables_dir))
 
 
-def top_products_by_revenue(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` products with the highest revenue in each category.
-
-    Revenue is aggregated per product key first (partial aggregation), so the
-    ranking window only sees one row per product; the ``rank <= k`` filter
-    lets Spark keep just the top rows of each category before the shuffle.
-    """
+def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the highest revenue in each category."""
     tables = star.star_tables(spark, tables_dir)
-    revenue = (
-        tables["fact_sales"].where(F.col("product_key").isNotNull())
-        .groupBy("product_key").agg(_total("sale_amt").alias("revenue"))
-    )
-    prod = tables["dim_product"].select(F.col("product_key").alias("_pk"), "category_name", "product_number")
-    ranked = lookup(revenue, prod, F.col("product_key"), F.col("_pk"))
-    w = Window.partitionBy("category_name").orderBy(F.col("revenue").desc(), F.col("product_key").asc())
-    return (
-        ranked.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("category_name", "rank", "product_key", "product_number", "revenue")
-    )
+    return R.top_products(tables["fact_sales"], tables["dim_product"], k=10)
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: first and last order date, orders, lines and revenue."""
-    fact = star.fact_sales(spark, tables_dir).where(F.col("customer_key").isNotNull())
-    return fact.groupBy("customer_key").agg(
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        F.count_distinct("sales_order_number").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        _total("sale_amt").alias("revenue"),
-    )
+    return R.customer_summary(star.fact_sales(spark, tables_dir))
 
 
 def sales_asof_product_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order line matched to the product version valid on its order date.
-
-    An equi-join on the product number with the validity range as an extra
-    join condition; a line without a valid version (or without an order date)
-    keeps one row with NULL version columns.
-    """
+    """Each order line matched to the product version valid on its order date."""
     sales = star.silver_sales(spark, tables_dir).select("sls_ord_num", "sls_prd_key", "sls_order_dt")
-    versions = star.silver_products(spark, tables_dir).select(
-        "prd_id", "cat_id", F.col("prd_key").alias("_v_key"), "prd_cost",
-        F.col("prd_start_dt").alias("_v_start"), F.col("prd_end_dt").alias("_v_end"),
-    )
-    in_range = (F.col("_v_start") <= F.col("sls_order_dt")) & (
-        F.col("_v_end").isNull() | (F.col("sls_order_dt") <= F.col("_v_end"))
-    )
-    joined = lookup(sales, versions, fold("sls_prd_key"), fold("_v_key"), extra=in_range)
-    return joined.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "prd_id", "cat_id", "prd_cost")
+    matched = R.valid_versions(sales, star.silver_products(spark, tables_dir), ("prd_id", "cat_id", "prd_cost"))
+    return matched.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "prd_id", "cat_id", "prd_cost")
+
+
+def sales_margin_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost of goods in force on the order date and margin per category and month."""
+    return R.margin_by_category_month(star.silver_sales(spark, tables_dir), star.silver_products(spark, tables_dir))
 
 
 def shipping_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from order to shipment per order month, with early shipments counted."""
-    sales = star.silver_sales(spark, tables_dir).where(
-        F.col("sls_order_dt").isNotNull() & F.col("sls_ship_dt").isNotNull()
-    )
-    d = F.datediff("sls_ship_dt", "sls_order_dt")
-    return sales.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.avg(d).alias("avg_days"),
-        F.max(d).alias("max_days"),
-        F.count_if(d < 0).alias("early_ships"),
-    )
+    return R.lead_time_by_month(star.silver_sales(spark, tables_dir))
 
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,64 +58,15 @@ def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct buying customers per order month (HyperLogLog++)."""
-    sales = star.silver_sales(spark, tables_dir).where(F.col("sls_order_dt").isNotNull())
-    return sales.groupBy(month_start("sls_order_dt").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("sls_cust_id", 0.01).alias("customers_estimate"),
-    )
+    """Approximate distinct buying customers per order month."""
+    return R.distinct_customers_by_month(star.silver_sales(spark, tables_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile line amount per product category."""
-    fact = star.fact_with_products(spark, tables_dir).where(F.col("sale_amt").isNotNull())
-    q = F.percentile_approx("sale_amt", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
-    return fact.groupBy("category_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "category_name", "n",
-        F.col("_q")[0].cast("int").alias("p50"),
-        F.col("_q")[1].cast("int").alias("p90"),
-        F.col("_q")[2].cast("int").alias("p99"),
-    )
+    return R.amount_quantiles(star.fact_with_products(spark, tables_dir))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Products holding at least one percent of all order lines.
-
-    Counted exactly with a partially aggregated group-by (well inside the
-    allowed estimate error); the line total is one scalar from the same table.
-    """
-    raw = read_table(spark, tables_dir, "crm_sales_details")
-    total = raw.count()
-    counts = raw.groupBy(fold("sls_prd_key").alias("product_number")).agg(
-        F.count(F.lit(1)).alias("lines_estimate")
-    )
-    return counts.where(F.col("lines_estimate") >= F.lit(HEAVY_SHARE * total))
-
-
-def sales_margin_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Revenue, cost of goods and margin per category id and order month.
-
-    Each clean order line is matched to the product version valid on its
-    order date (as in :func:`sales_asof_product_version`); its cost is the
-    quantity times that version's cost.  Lines without a valid version fall
-    in a NULL category with NULL cost.  One row per (cat_id, order_month):
-    lines, revenue (sum of clean amounts), cost and margin = revenue - cost.
-    """
-    sales = star.silver_sales(spark, tables_dir).select(
-        "sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity"
-    )
-    versions = star.silver_products(spark, tables_dir).select(
-        "cat_id", F.col("prd_key").alias("_v_key"), "prd_cost",
-        F.col("prd_start_dt").alias("_v_start"), F.col("prd_end_dt").alias("_v_end"),
-    )
-    in_range = (F.col("_v_start") <= F.col("sls_order_dt")) & (
-        F.col("_v_end").isNull() | (F.col("sls_order_dt") <= F.col("_v_end"))
-    )
-    matched = lookup(sales, versions, fold("sls_prd_key"), fold("_v_key"), extra=in_range)
-    cost = F.col("sls_quantity").cast("long") * F.col("prd_cost")
-    out = matched.groupBy("cat_id", month_start("sls_order_dt").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        _total("sls_sales").alias("revenue"),
-        F.sum(cost).cast("long").alias("cost"),
-    )
-    return out.withColumn("margin", F.col("revenue") - F.col("cost"))
+    """Products holding at least one percent of all order lines."""
+    return R.heavy_products(read_table(spark, tables_dir, "crm_sales_details"))

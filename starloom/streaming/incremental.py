@@ -17,11 +17,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.modeling import BROADCAST_ROWS, latest_per_key, row_count_at_most
+from starloom.operators.modeling import BROADCAST_ROWS, latest_per_key, materialize, row_count_at_most
 from starloom.plans.silver import CUSTOMER_TIEBREAK, clean_customers, clean_sales
 from starloom.sources import landing as L
 from starloom.sources.schemas import BRONZE
-from starloom.session import checkpoint_dir
 
 SALES_COLUMNS = [
     "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
@@ -114,8 +113,9 @@ def upsert_customers(
     The newest ``cst_create_date`` wins, NULL dates lose and ties go to the
     smaller remaining raw columns, exactly as the clean-layer rule; merging
     the same rows again changes nothing.  Only the hash buckets holding a new
-    id are read and rewritten; the merged buckets are checkpointed first
-    because they replace the files they were read from.
+    id are read and rewritten; the merged buckets are materialised under the
+    checkpoint folder first because they replace the files they were read
+    from.
     """
     cols = BRONZE["crm_cust_info"].names
     new = new_rows.select(*cols).where(F.col("cst_id").isNotNull()).withColumn(
@@ -128,9 +128,7 @@ def upsert_customers(
     if _exists(spark, state_path):
         current = spark.read.parquet(state_path).where(F.col("bucket").isin(touched))
         merged_input = current.select(*cols, "bucket").unionByName(new)
-    merged = latest_per_key(merged_input, ["cst_id"], "cst_create_date", CUSTOMER_TIEBREAK)
-    checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(latest_per_key(merged_input, ["cst_id"], "cst_create_date", CUSTOMER_TIEBREAK))
     _write_partitions(merged, state_path, "bucket")
 
 
