@@ -3,7 +3,9 @@
 Each public function takes a SparkSession and the folder holding the raw
 tables (``<name>.parquet``) and returns a DataFrame.  Where a job's result can
 be stated in plain SQL, the SQL lies beside the code as ``<job>.sql``; tests
-run it with DuckDB over the same tables and compare.
+run it with DuckDB over the same tables and compare.  A job whose rows carry
+the run's load time has ``<job>_unstamped.sql`` instead, stating its rows
+without the ``dwh_create_date`` column.
 """
 
 from __future__ import annotations
@@ -22,10 +24,21 @@ def reference_sql(name: str) -> str | None:
         return fh.read()
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Every job that has a plain-SQL statement of its result."""
+UNSTAMPED = "_unstamped"
+
+
+def all_reference_sql(include_unstamped: bool = False) -> dict[str, str]:
+    """Every job that has a plain-SQL statement of its whole result.
+
+    With ``include_unstamped`` the statements of load-stamped jobs (without
+    their stamp column) are included under their file names.
+    """
     out = {}
     for fname in sorted(os.listdir(SQL_DIR)):
-        if fname.endswith(".sql"):
-            out[fname[:-4]] = reference_sql(fname[:-4])
+        if not fname.endswith(".sql"):
+            continue
+        name = fname[:-4]
+        if name.endswith(UNSTAMPED) and not include_unstamped:
+            continue
+        out[name] = reference_sql(name)
     return out

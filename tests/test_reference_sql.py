@@ -8,21 +8,30 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.queries import all_reference_sql
+from starloom.queries import UNSTAMPED, all_reference_sql
 from starloom.queries.registry import JOBS
 from tests.compare import assert_same_rows
 
-# Columns that carry the run's load time, which SQL cannot know.
+# The column that carries the run's load time, which SQL cannot know.
 LOAD_TIME = "dwh_create_date"
 
-NAMES = sorted(n for n in all_reference_sql() if n in JOBS)
+SQL = all_reference_sql(include_unstamped=True)
+NAMES = sorted(SQL)
+
+
+def _job(name):
+    return name[: -len(UNSTAMPED)] if name.endswith(UNSTAMPED) else name
+
+
+def test_every_statement_names_a_job():
+    assert all(_job(n) in JOBS for n in NAMES)
 
 
 def _check(spark, tables_dir, name):
-    df = JOBS[name](spark, tables_dir)
-    if LOAD_TIME in df.columns and name != "audit_stamp":
+    df = JOBS[_job(name)](spark, tables_dir)
+    if name.endswith(UNSTAMPED):
         df = df.drop(LOAD_TIME)
-    return assert_same_rows(df, tables_dir, all_reference_sql()[name])
+    return assert_same_rows(df, tables_dir, SQL[name])
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -16,7 +16,7 @@ SILVER = [
 @pytest.mark.parametrize("name", SILVER)
 def test_silver_tables_match_sql(spark, mid_dir, name):
     df = getattr(star, name)(spark, mid_dir).drop("dwh_create_date")
-    assert assert_same_rows(df, mid_dir, reference_sql(name)) > 0
+    assert assert_same_rows(df, mid_dir, reference_sql(name + "_unstamped")) > 0
 
 
 @pytest.mark.parametrize("name", ["dim_product", "dim_customers"])
