@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import gold as G
 from starloom.plans import silver as S
+from starloom.sources import csv_files
 from starloom.sources import landing as L
 from starloom.sources.schemas import FEEDS, RAW_TABLES
 from starloom.sources.warehouse import Warehouse
@@ -142,6 +143,39 @@ def load_bronze(wh: Warehouse, lines: DataFrame, run: Run | None = None) -> list
     return run_steps(wh, run, bronze_steps(wh, lines))
 
 
+def bronze_file_steps(wh: Warehouse, paths: dict[str, str | list[str]]) -> list[Step]:
+    """Steps loading raw tables from feed files; ``paths`` maps raw table -> files."""
+    spark = wh.spark
+    parsed = {t: csv_files.read_feed(spark, p, csv_files.feed_for_table(t)) for t, p in paths.items()}
+    steps = [
+        Step("bronze", f.table, lambda t=f.table: parsed[t][0].drop("file_name"))
+        for f in FEEDS if f.table in parsed
+    ]
+
+    def quarantine() -> DataFrame:
+        parts = [rej.select("file_name", F.lit(None).cast("int").alias("line_no"), "feed", "line", "reason")
+                 for _, rej in parsed.values()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    if parsed:
+        steps.append(Step("bronze", "quarantine", quarantine))
+    return steps
+
+
+def load_bronze_files(wh: Warehouse, paths: dict[str, str | list[str]], run: Run | None = None) -> list[tuple]:
+    """Load raw tables from delivered CSV files, in feed order, replacing them.
+
+    ``paths`` maps a raw table name (``crm_cust_info`` ...) to a file, folder
+    or list of files of its feed.
+    """
+    run = run or Run()
+    wh.create_layers()
+    return run_steps(wh, run, bronze_file_steps(wh, paths))
+
+
 def bronze_summary(wh: Warehouse, audit: list[tuple]) -> DataFrame:
     """Rows loaded and rejected per raw table of a bronze load."""
     loaded = {r[4]: r[5] for r in audit if r[3] == "bronze"}

@@ -117,8 +117,17 @@ def split_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("feed").isin([f.name for f in FEEDS])).withColumn("text", text).where(
         (F.col("line_no") != 1) & (F.col("text") != F.lit(""))
     )
-    data = data.withColumn("fields", F.split(F.col("text"), ",", -1))
+    return judge_fields(data)
+
+
+def judge_fields(data: DataFrame) -> DataFrame:
+    """Split ``text`` at every comma into ``fields`` and add ``line_reason``.
 
+    ``data`` carries ``feed`` and ``text``; the reason is NULL for a line that
+    converts to its feed's schema, else ``field_count``, ``bad_value`` or
+    ``too_long`` (checked in that order).
+    """
+    data = data.withColumn("fields", F.split(F.col("text"), ",", -1))
     expected = _by_feed({f.name: F.lit(len(f.schema.fields)) for f in FEEDS}, F.lit(-1))
     bad_value = {}
     too_long = {}
