@@ -15,7 +15,7 @@ import os
 SQL_DIR = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The plain-SQL statement of a job's result, if it has one."""
     path = os.path.join(SQL_DIR, f"{name}.sql")
     if not os.path.exists(path):
@@ -27,7 +27,7 @@ def reference_sql(name: str) -> str | None:
 UNSTAMPED = "_unstamped"
 
 
-def all_reference_sql(include_unstamped: bool = False) -> dict[str, str]:
+def all_result_sql(include_unstamped: bool = False) -> dict[str, str]:
     """Every job that has a plain-SQL statement of its whole result.
 
     With ``include_unstamped`` the statements of load-stamped jobs (without
@@ -40,5 +40,5 @@ def all_reference_sql(include_unstamped: bool = False) -> dict[str, str]:
         name = fname[:-4]
         if name.endswith(UNSTAMPED) and not include_unstamped:
             continue
-        out[name] = reference_sql(name)
+        out[name] = result_sql(name)
     return out

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.queries import UNSTAMPED, all_reference_sql
+from starloom.queries import UNSTAMPED, all_result_sql
 from starloom.queries.registry import JOBS
 from tests.compare import assert_same_rows
 
 # The column that carries the run's load time, which SQL cannot know.
 LOAD_TIME = "dwh_create_date"
 
-SQL = all_reference_sql(include_unstamped=True)
+SQL = all_result_sql(include_unstamped=True)
 NAMES = sorted(SQL)
 
 

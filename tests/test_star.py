@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starloom.queries import reference_sql, star
+from starloom.queries import result_sql, star
 from tests.compare import assert_same_rows
 
 SILVER = [
@@ -16,12 +16,12 @@ SILVER = [
 @pytest.mark.parametrize("name", SILVER)
 def test_silver_tables_match_sql(spark, mid_dir, name):
     df = getattr(star, name)(spark, mid_dir).drop("dwh_create_date")
-    assert assert_same_rows(df, mid_dir, reference_sql(name + "_unstamped")) > 0
+    assert assert_same_rows(df, mid_dir, result_sql(name + "_unstamped")) > 0
 
 
 @pytest.mark.parametrize("name", ["dim_product", "dim_customers"])
 def test_dimensions_match_sql(spark, mid_dir, name):
     df = getattr(star, name)(spark, mid_dir)
-    n = assert_same_rows(df, mid_dir, reference_sql(name))
+    n = assert_same_rows(df, mid_dir, result_sql(name))
     keys = sorted(r[0] for r in df.select(df.columns[0]).collect())
     assert keys == list(range(1, n + 1))
