@@ -100,8 +100,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     its partition and its position in it, and the result is written once as
     Parquet under the session's checkpoint folder (shared storage) and read
     back, which pins the sampled range bounds and cuts the lineage.  The
-    per-partition counts (one row per partition) then give every partition
-    its offset, which is broadcast.
+    per-partition counts (one number per partition, so bounded by the
+    partition count) then give every partition its offset, which is
+    broadcast as a small local table.
     ``order`` should be total (end with a unique column) for a stable result;
     fully identical rows may swap numbers, which changes no content.
     """
@@ -113,13 +114,17 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_mid"),
     )
     pinned = materialize(tagged)
-    counts = pinned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
+    # One count per partition: bounded by the partition count, not the data.
+    counts = sorted(
+        (r[0], r[1]) for r in pinned.groupBy("_part").agg(F.count(F.lit(1))).collect()
     )
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets.append((part, running))
+        running += n
+    offsets_df = spark.createDataFrame(offsets, "_part int, _offset long")
     position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return pinned.join(F.broadcast(offsets), "_part").select(
+    return pinned.join(F.broadcast(offsets_df), "_part").select(
         (F.col("_offset") + position + F.lit(1)).cast("long").alias(name), *cols
     )
 
