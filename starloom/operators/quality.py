@@ -78,14 +78,20 @@ def out_of_order(df: DataFrame, first: str, *later: str) -> DataFrame:
 
 
 def inconsistent_measures(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
-    """Distinct (amount, quantity, price) triples that are NULL, <= 0 or do not multiply out."""
+    """Distinct (amount, quantity, price) triples that are NULL, <= 0 or do not multiply out.
+
+    Sorted ascending by the three columns, NULLs first.
+    """
     a, q, p = F.col(amount), F.col(qty), F.col(price)
     bad = (
         a.isNull() | q.isNull() | p.isNull()
         | (a <= 0) | (q <= 0) | (p <= 0)
         | (a != q * p)
     )
-    return df.where(bad).select(amount, qty, price).distinct()
+    return (
+        df.where(bad).select(amount, qty, price).distinct()
+        .orderBy(a.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first())
+    )
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
