@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import fold
-from starloom.operators.modeling import keep_keys
+from starloom.operators.modeling import fits_broadcast, keep_keys
 
 
 def key_counts(df: DataFrame, keys: Sequence[Column | str], name: str = "n") -> DataFrame:
@@ -121,6 +121,6 @@ def unmatched_keys(df: DataFrame, col: str, reference: DataFrame, ref_col: str)
     """Rows of ``df`` whose key (through :func:`fold`) matches no reference key."""
     ref = reference.select(fold(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     probe = df.withColumn("_probe", fold(col))
-    if ref.limit(2_000_001).count() <= 2_000_000:
+    if fits_broadcast(ref):
         ref = F.broadcast(ref)
     return probe.join(ref, probe["_probe"] == ref["_ref"], "left_anti").drop("_probe")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.modeling import BROADCAST_ROWS, row_count_at_most
+from starloom.operators.modeling import fits_broadcast
 from starloom.sources.schemas import FEED_BY_NAME, FEEDS, MAX_FIELD_CHARS, Feed
 
 # A file with more rejected lines than this is refused whole.
@@ -101,7 +101,7 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     far fewer than lines); it is broadcast when its measured size allows.
     """
     first = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    if row_count_at_most(first, BROADCAST_ROWS):
+    if fits_broadcast(first):
         first = F.broadcast(first)
     return lines.join(first, ["file_name", "received_at"], "left_semi")
 
@@ -167,7 +167,7 @@ def refuse_files(data: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
     """
     errors = data.groupBy("file_name").agg(F.count_if(F.col("line_reason").isNotNull()).alias("_errors"))
     refused = errors.where(F.col("_errors") > max_errors).select("file_name", F.lit(True).alias("_refused"))
-    if row_count_at_most(refused, BROADCAST_ROWS):
+    if fits_broadcast(refused):
         refused = F.broadcast(refused)
     with_refusal = data.join(refused, "file_name", "left")
     reason = F.coalesce(F.col("line_reason"), F.when(F.col("_refused"), F.lit("file_refused")))

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.modeling import BROADCAST_ROWS, latest_per_key, materialize, row_count_at_most
+from starloom.operators.modeling import fits_broadcast, latest_per_key, materialize
 from starloom.plans.silver import CUSTOMER_TIEBREAK, clean_customers, clean_sales
 from starloom.sources import landing as L
 from starloom.sources.schemas import BRONZE
@@ -82,7 +82,7 @@ def append_new_sales_files(spark: SparkSession, tables: SalesAppendTables, lines
         ledger = spark.read.parquet(tables.ledger)
         last = ledger.agg(F.max("batch_id")).first()[0] or 0
         taken = ledger.select("file_name")
-        if row_count_at_most(taken, BROADCAST_ROWS):
+        if fits_broadcast(taken):
             taken = F.broadcast(taken)
         sales_lines = sales_lines.join(taken, "file_name", "left_anti")
     else:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.modeling import BROADCAST_ROWS, row_count_at_most
+from starloom.operators.modeling import fits_broadcast
 from starloom.plans.silver import clean_sales
 from starloom.sources import landing as L
 from starloom.sources.schemas import FEEDS
@@ -108,7 +108,7 @@ def new_deliveries(lines: DataFrame, ledger: DataFrame | None, batch_id: int) ->
     if ledger is None:
         return firsts
     seen = ledger.where(F.col("batch_id") < batch_id).select("file_name").distinct()
-    if row_count_at_most(seen, BROADCAST_ROWS):
+    if fits_broadcast(seen):
         seen = F.broadcast(seen)
     return firsts.join(seen, "file_name", "left_anti")
 
