@@ -52,8 +52,14 @@ def distinct_profile(df: DataFrame, table: str, rsd: float = DISTINCT_RSD) -> Da
         for c in df.columns
     ]
     stacked = df.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
-    return stacked.groupBy("column_name").agg(
+    profiled = stacked.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.approx_count_distinct("value", rsd).alias("distinct_estimate"),
-    ).select(F.lit(table).alias("table_name"), "column_name", "rows", "nulls", "distinct_estimate")
+    )
+    # Every column gets a row, with zeros when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(F.broadcast(profiled), "column_name", "left").select(
+        F.lit(table).alias("table_name"), "column_name",
+        *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in ("rows", "nulls", "distinct_estimate")],
+    )

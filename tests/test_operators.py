@@ -147,3 +147,5 @@ def test_profiles_count_nulls_blanks_and_distincts(spark):
     assert nulls == {"s": (5, 1, 2), "n": (5, 1, 0)}
     distinct = {r.column_name: (r.rows, r.nulls, r.distinct_estimate) for r in distinct_profile(df, "t").collect()}
     assert distinct == {"s": (5, 1, 3), "n": (5, 1, 3)}
+    empty = {r.column_name: (r.rows, r.nulls, r.distinct_estimate) for r in distinct_profile(df.limit(0), "t").collect()}
+    assert empty == {"s": (0, 0, 0), "n": (0, 0, 0)}
