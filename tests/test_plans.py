@@ -36,3 +36,9 @@ def test_dedupe_is_a_partial_aggregation(spark, mid_dir):
     plan = _plan(star.silver_customers(spark, mid_dir))
     assert "partial_min_by" in plan
     assert "Window" not in plan
+
+
+def test_numbered_dimension_has_no_single_partition_exchange(spark, mid_dir):
+    plan = _plan(star.dim_product(spark, mid_dir))
+    assert "SinglePartition" not in plan
+    assert "BroadcastHashJoin" in plan

@@ -25,3 +25,13 @@ def test_dimensions_match_sql(spark, mid_dir, name):
     n = assert_same_rows(df, mid_dir, result_sql(name))
     keys = sorted(r[0] for r in df.select(df.columns[0]).collect())
     assert keys == list(range(1, n + 1))
+
+
+def test_products_agree_on_window_and_numbering_paths(spark, mid_dir):
+    from starloom.plans import silver
+    from starloom.sources.tables import read_table
+
+    raw = read_table(spark, mid_dir, "crm_prd_info")
+    by_window = silver.clean_products(raw).drop("dwh_create_date")
+    by_numbering = silver.clean_products(raw, max_group_rows=0).drop("dwh_create_date")
+    assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, by_numbering.collect()))
