@@ -130,16 +130,22 @@ def judge_fields(data: DataFrame) -> DataFrame:
     data = data.withColumn("fields", F.split(F.col("text"), ",", -1))
     expected = _by_feed({f.name: F.lit(len(f.schema.fields)) for f in FEEDS}, F.lit(-1))
     bad_value = {}
-    too_long = {}
     for f in FEEDS:
-        checks = [_value_ok(_kind(fld.dataType), _field(i)) for i, fld in enumerate(f.schema.fields)]
-        lengths = [F.length(_field(i)) > MAX_FIELD_CHARS for i in range(len(f.schema.fields))]
-        bad_value[f.name] = ~_all(checks)
-        too_long[f.name] = _any(lengths)
+        checks = [
+            _value_ok(kind, _field(i))
+            for i, fld in enumerate(f.schema.fields)
+            if (kind := _kind(fld.dataType)) != "text"
+        ]
+        if checks:
+            bad_value[f.name] = ~_all(checks)
+    # The field count is checked first, so the length check need not know
+    # the feed: it looks at as many positions as the widest feed has.
+    widest = max(len(f.schema.fields) for f in FEEDS)
+    too_long = _any([F.coalesce(F.length(_field(i)) > MAX_FIELD_CHARS, F.lit(False)) for i in range(widest)])
     reason = (
         F.when(F.size("fields") != expected, F.lit("field_count"))
         .when(_by_feed(bad_value, F.lit(False)), F.lit("bad_value"))
-        .when(_by_feed(too_long, F.lit(False)), F.lit("too_long"))
+        .when(too_long, F.lit("too_long"))
     )
     return data.withColumn("line_reason", reason)
 
