@@ -48,8 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the reliable checkpoint folder of the session, making it active.
 
     The folder comes from ``spark.checkpoint.dir``, which a cluster points at
-    shared storage.  A session without it cannot cut lineage safely, so this
-    raises instead of falling back to a machine-local folder.
+    shared storage.  Only when the session leaves it unset is a folder under
+    the warehouse root (also shared storage) used instead.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -57,12 +57,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "so that numbered tables can be materialised reliably"
-        )
+        configured = os.path.join(warehouse_root(spark), "_checkpoints")
     sc.setCheckpointDir(configured)
-    return configured
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def warehouse_root(spark: SparkSession) -> str:
