@@ -35,3 +35,13 @@ def test_products_agree_on_window_and_numbering_paths(spark, mid_dir):
     by_window = silver.clean_products(raw).drop("dwh_create_date")
     by_numbering = silver.clean_products(raw, max_group_rows=0).drop("dwh_create_date")
     assert sorted(map(tuple, by_window.collect())) == sorted(map(tuple, by_numbering.collect()))
+
+
+def test_build_gold_from_clean_tables_matches_the_jobs(spark, small_dir):
+    from starloom.plans import gold, silver
+    from starloom.sources.tables import read_raw
+
+    built = gold.build_gold(silver.build_silver(read_raw(spark, small_dir)))
+    for name in ("dim_customers", "dim_product", "fact_sales"):
+        expected = getattr(star, name)(spark, small_dir)
+        assert sorted(map(tuple, built[name].collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
