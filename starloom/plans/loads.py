@@ -27,7 +27,7 @@ from starloom.plans import silver as S
 from starloom.sources import csv_files
 from starloom.sources import landing as L
 from starloom.sources.schemas import FEEDS, RAW_TABLES
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import AuditRow, Warehouse
 
 STAGED_LINES = "_landing_classified"
 
@@ -56,6 +56,26 @@ class Step:
     build: Callable[[], DataFrame]
 
 
+def unfinished_run(wh: Warehouse) -> Run | None:
+    """The most recent run whose latest attempt at some table failed.
+
+    Rebuilt from the stored audit (run id, load time, as_of), so a new
+    process can resume it after a crash or a failure.
+    """
+    wh.create_layers()
+    audit = wh.audit()
+    latest = audit.groupBy("run_id", "layer", "table_name").agg(
+        F.max_by("status", "written_at").alias("status"), F.max("written_at").alias("written_at")
+    )
+    failed = latest.where(F.col("status") == "failed").agg(
+        F.max_by("run_id", "written_at").alias("run_id")
+    ).first()
+    if failed is None or failed["run_id"] is None:
+        return None
+    row = audit.where(F.col("run_id") == failed["run_id"]).select("run_id", "load_time", "as_of").first()
+    return Run(run_id=row["run_id"], load_time=row["load_time"], as_of=row["as_of"])
+
+
 def completed_steps(wh: Warehouse, run: Run) -> set[tuple[str, str]]:
     """(layer, table) pairs the run has already written successfully."""
     rows = (
@@ -71,7 +91,7 @@ def run_steps(
     steps: list[Step],
     skip: set[tuple[str, str]] = frozenset(),
     interrupt_at: tuple[str, str] | None = None,
-) -> list[tuple]:
+) -> list[AuditRow]:
     """Write each step's table in order, auditing every write.
 
     Returns the audit rows of the steps run.  On the first failure its row is
@@ -79,7 +99,7 @@ def run_steps(
     ``interrupt_at`` stops the run while that table is being replaced (the
     table is left empty), as a crash would.
     """
-    audit: list[tuple] = []
+    audit: list[AuditRow] = []
     for i, step in enumerate(steps):
         if (step.layer, step.table) in skip:
             continue
@@ -90,15 +110,15 @@ def run_steps(
                 raise RefreshInterrupted(f"stopped while replacing {step.layer}.{step.table}")
             rows = wh.overwrite(step.layer, step.table, step.build())
         except Exception as exc:
-            audit.append((
-                run.run_id, run.load_time, i, step.layer, step.table, None,
+            audit.append(AuditRow(
+                run.run_id, run.load_time, run.as_of, i, step.layer, step.table, None,
                 time.monotonic() - start, "failed", type(exc).__name__, str(exc)[:2000],
                 dt.datetime.now(),
             ))
             wh.append_audit(audit)
             raise LoadFailed(f"{step.layer}.{step.table}: {exc}") from exc
-        audit.append((
-            run.run_id, run.load_time, i, step.layer, step.table, rows,
+        audit.append(AuditRow(
+            run.run_id, run.load_time, run.as_of, i, step.layer, step.table, rows,
             time.monotonic() - start, "ok", None, None, dt.datetime.now(),
         ))
     wh.append_audit(audit)
@@ -136,7 +156,7 @@ def bronze_steps(wh: Warehouse, lines: DataFrame) -> list[Step]:
     return steps
 
 
-def load_bronze(wh: Warehouse, lines: DataFrame, run: Run | None = None) -> list[tuple]:
+def load_bronze(wh: Warehouse, lines: DataFrame, run: Run | None = None) -> list[AuditRow]:
     """Load the six raw tables and the quarantine from landing lines."""
     run = run or Run()
     wh.create_layers()
@@ -165,7 +185,7 @@ def bronze_file_steps(wh: Warehouse, paths: dict[str, str | list[str]]) -> list[
     return steps
 
 
-def load_bronze_files(wh: Warehouse, paths: dict[str, str | list[str]], run: Run | None = None) -> list[tuple]:
+def load_bronze_files(wh: Warehouse, paths: dict[str, str | list[str]], run: Run | None = None) -> list[AuditRow]:
     """Load raw tables from delivered CSV files, in feed order, replacing them.
 
     ``paths`` maps a raw table name (``crm_cust_info`` ...) to a file, folder
@@ -176,9 +196,9 @@ def load_bronze_files(wh: Warehouse, paths: dict[str, str | list[str]], run: Run
     return run_steps(wh, run, bronze_file_steps(wh, paths))
 
 
-def bronze_summary(wh: Warehouse, audit: list[tuple]) -> DataFrame:
+def bronze_summary(wh: Warehouse, audit: list[AuditRow]) -> DataFrame:
     """Rows loaded and rejected per raw table of a bronze load."""
-    loaded = {r[4]: r[5] for r in audit if r[3] == "bronze"}
+    loaded = {r.table_name: r.rows for r in audit if r.layer == "bronze"}
     rejected = {
         r[0]: r[1]
         for r in wh.table("bronze", "quarantine").groupBy("feed").count().collect()
@@ -202,7 +222,7 @@ def silver_steps(wh: Warehouse, run: Run, raw: dict[str, DataFrame] | None = Non
 
 def load_silver(
     wh: Warehouse, run: Run | None = None, raw: dict[str, DataFrame] | None = None
-) -> list[tuple]:
+) -> list[AuditRow]:
     """Cleanse the raw tables (the bronze layer, or ``raw``) into the clean layer."""
     run = run or Run()
     wh.create_layers()
@@ -226,7 +246,7 @@ def gold_steps(wh: Warehouse) -> list[Step]:
     ]
 
 
-def publish_gold(wh: Warehouse, run: Run | None = None) -> list[tuple]:
+def publish_gold(wh: Warehouse, run: Run | None = None) -> list[AuditRow]:
     """Materialise the star schema from the clean layer."""
     run = run or Run()
     wh.create_layers()
@@ -242,7 +262,7 @@ def refresh(
     run: Run | None = None,
     resume: bool = False,
     interrupt_at: tuple[str, str] | None = None,
-) -> list[tuple]:
+) -> list[AuditRow]:
     """Full refresh from landing lines through raw, clean and star tables.
 
     With ``resume`` the steps ``run`` already completed are skipped.

@@ -27,8 +27,8 @@ def job_warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, warehouse_root(spark), prefix=f"starloom_{job}")
 
 
-def _audit_frame(spark: SparkSession, audit: list[tuple], layers=("bronze", "silver", "gold")) -> DataFrame:
-    rows = [(r[3], r[4], r[5], r[7]) for r in audit if r[3] in layers and r[4] != "quarantine"]
+def _audit_frame(spark: SparkSession, audit: list, layers=("bronze", "silver", "gold")) -> DataFrame:
+    rows = [(r.layer, r.table_name, r.rows, r.status) for r in audit if r.layer in layers and r.table_name != "quarantine"]
     return spark.createDataFrame(rows, "layer string, table_name string, rows bigint, status string")
 
 
@@ -78,7 +78,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_raw(spark, tables_dir)
     first = LD.load_silver(wh, LD.Run(as_of=AS_OF), raw)
     second = LD.load_silver(wh, LD.Run(as_of=AS_OF), raw)
-    after_first = {r[4]: r[5] for r in first}
+    after_first = {r.table_name: r.rows for r in first}
     counts = LD.table_counts(spark, wh, [("silver", t) for t in RAW_TABLES]).collect()
     rows = [(r["table_name"], after_first[r["table_name"]], r["rows"]) for r in counts]
     del second
@@ -89,12 +89,12 @@ def refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop a refresh while it replaces a clean table, restart it, and count the tables."""
     wh = job_warehouse(spark, "refresh_restart")
     lines = read_table(spark, tables_dir, "landing_lines")
-    run = LD.Run(as_of=AS_OF)
     try:
-        LD.refresh(wh, lines, run, interrupt_at=("silver", "crm_sales_details"))
+        LD.refresh(wh, lines, LD.Run(as_of=AS_OF), interrupt_at=("silver", "crm_sales_details"))
     except LD.LoadFailed:
         pass
-    LD.refresh(wh, lines, run, resume=True)
+    # The restart knows nothing but the warehouse: the run comes from its audit.
+    LD.refresh(wh, lines, LD.unfinished_run(wh), resume=True)
     tables = [("silver", t) for t in RAW_TABLES] + [("gold", t) for t in LAYERS["gold"]]
     return LD.table_counts(spark, wh, tables)
 

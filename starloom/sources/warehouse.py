@@ -13,6 +13,7 @@ during the write itself, without a second pass.
 from __future__ import annotations
 
 import os
+from collections import namedtuple
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,6 +37,7 @@ QUARANTINE_SCHEMA = T.StructType([
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("load_time", T.TimestampNTZType()),
+    T.StructField("as_of", T.DateType()),
     T.StructField("step", T.IntegerType()),
     T.StructField("layer", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -48,6 +50,10 @@ AUDIT_SCHEMA = T.StructType([
 ])
 
 
+# One audit row, field by field.
+AuditRow = namedtuple("AuditRow", AUDIT_SCHEMA.names)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the target's columns by name, in its order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

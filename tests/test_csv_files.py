@@ -60,7 +60,7 @@ def test_bronze_load_from_files(spark, small_dir):
     paths = _write_files(spark, small_dir, root)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="starloom-wh-"), "files")
     audit = LD.load_bronze_files(wh, paths)
-    loaded = {r[4]: r[5] for r in audit}
+    loaded = {r.table_name: r.rows for r in audit}
     landing = L.classify_lines(read_table(spark, small_dir, "landing_lines"))
     for table in paths:
         feed = csv_files.feed_for_table(table)

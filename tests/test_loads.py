@@ -60,7 +60,10 @@ def test_restart_ends_like_an_uninterrupted_refresh(spark, small_dir):
     with pytest.raises(LD.LoadFailed):
         LD.refresh(wh, lines, run, interrupt_at=("silver", "crm_sales_details"))
     assert wh.table("silver", "crm_sales_details").count() == 0
-    LD.refresh(wh, lines, run, resume=True)
+    resumed = LD.unfinished_run(wh)
+    assert (resumed.run_id, resumed.load_time, resumed.as_of) == (run.run_id, run.load_time, run.as_of)
+    LD.refresh(wh, lines, resumed, resume=True)
+    assert LD.unfinished_run(wh) is None
     for layer, tables in (("silver", RAW_TABLES), ("gold", ["dim_customers", "dim_product", "fact_sales"])):
         for t in tables:
             a = wh.table(layer, t).drop("dwh_create_date")
