@@ -140,7 +140,7 @@ def stage_landing(wh: Warehouse, lines: DataFrame) -> DataFrame:
     )
     path = wh.path("bronze", STAGED_LINES)
     split.write.mode("overwrite").partitionBy("feed").parquet(path)
-    return L.refuse_files(wh.spark.read.parquet(path))
+    return L.refuse_files(wh.spark.read.parquet(path), pin=True)
 
 
 def bronze_steps(wh: Warehouse, lines: DataFrame) -> list[Step]:

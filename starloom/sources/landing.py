@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.modeling import fits_broadcast
+from starloom.operators.modeling import fits_broadcast, materialize
 from starloom.sources.schemas import FEED_BY_NAME, FEEDS, MAX_FIELD_CHARS, Feed
 
 # A file with more rejected lines than this is refused whole.
@@ -164,15 +164,19 @@ def _any(cols: list[Column]) -> Column:
     return out
 
 
-def refuse_files(data: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+def refuse_files(data: DataFrame, max_errors: int = MAX_ERRORS, pin: bool = False) -> DataFrame:
     """Add the final ``reason`` to split data lines (see :func:`split_lines`).
 
     Files with more than ``max_errors`` rejected lines are refused: their
     otherwise accepted lines get ``file_refused``.  The refused files are a
-    per-file aggregate, broadcast when its measured size allows.
+    per-file aggregate, broadcast when its measured size allows.  With
+    ``pin`` the refused files are materialised once, so that several outputs
+    read from the result do not each recount the errors of every file.
     """
     errors = data.groupBy("file_name").agg(F.count_if(F.col("line_reason").isNotNull()).alias("_errors"))
     refused = errors.where(F.col("_errors") > max_errors).select("file_name", F.lit(True).alias("_refused"))
+    if pin:
+        refused = materialize(refused)
     if fits_broadcast(refused):
         refused = F.broadcast(refused)
     with_refusal = data.join(refused, "file_name", "left")
