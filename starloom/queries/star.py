@@ -13,26 +13,32 @@ AS_OF = S.DEFAULT_AS_OF
 
 
 def silver_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean customers: newest row per id, names trimmed, status and gender decoded, load-stamped."""
     return S.clean_customers(read_table(spark, tables_dir, "crm_cust_info"))
 
 
 def silver_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean product versions: key split, cost filled, line decoded, validity rebuilt, load-stamped."""
     return S.clean_products(read_table(spark, tables_dir, "crm_prd_info"))
 
 
 def silver_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean order lines: dates parsed, amount and price repaired, every line kept, load-stamped."""
     return S.clean_sales(read_table(spark, tables_dir, "crm_sales_details"))
 
 
 def silver_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean demographics: key prefix stripped, future birthdates nulled, gender decoded."""
     return S.clean_demographics(read_table(spark, tables_dir, "erp_cust_az12"), AS_OF)
 
 
 def silver_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean locations: key hyphens removed, country standardised."""
     return S.clean_locations(read_table(spark, tables_dir, "erp_loc_a101"))
 
 
 def silver_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories copied unchanged into the clean layer, load-stamped."""
     return S.clean_categories(read_table(spark, tables_dir, "erp_px_cat_g1v2"))
 
 
