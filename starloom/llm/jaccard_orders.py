@@ -25,7 +25,7 @@ from starloom.llm.storage import stored
 from starloom.llm.sums import sum_over_tasks
 
 #: Counters for words; words that share one only blur the order of tokens.
-WORD_CELLS = 1 << 20
+WORD_CELLS = 1 << 21
 #: Shingles that one comparing task holds at once from each side.
 CHUNK_SHINGLES = 1_000_000
 
@@ -135,8 +135,8 @@ def _fingerprint(text: bytes) -> int:
 def _candidates(prints: DataFrame) -> DataFrame:
     """Texts that may link, by groups closed under sharing a first token: node, component."""
     tokens = prints.select(F.col("text_key").alias("node"), F.explode("first").alias("token"))
-    shared = tokens.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    return connected_components(tokens.join(shared, "token").where("node > least").select("node", "least"), "node", "least")
+    least = tokens.groupBy("token").agg(F.min("node").alias("least"))
+    return connected_components(tokens.join(least, "token").where("node > least").select("node", "least"), "node", "least")
 
 
 def _links(documents: DataFrame, groups: DataFrame, orders: TokenOrders) -> DataFrame:
@@ -148,7 +148,8 @@ def _links(documents: DataFrame, groups: DataFrame, orders: TokenOrders) -> Data
 
     def compare(table: pa.Table) -> pa.Table:
         rows, sides = {}, {}
-        for text, key, left, right in zip(*(table.column(c).to_pylist() for c in ("text", "text_key", "left", "right")), strict=True):
+        for packed, size, key, left, right in zip(*(table.column(c).to_pylist() for c in ("packed", "size", "text_key", "left", "right")), strict=True):
+            text = pa.decompress(packed, size, "zstd", asbytes=True)
             if key in rows or _fingerprint(text) == key:  # a repeated doc_id may bring other texts
                 rows[key] = text
                 old = sides.get(key, (False, False))
@@ -161,8 +162,16 @@ def _links(documents: DataFrame, groups: DataFrame, orders: TokenOrders) -> Data
             links = similar_pairs(sets, firsts, left, right, orders.percent)
         return pa.table({c: pa.array([keys[link[n]] for link in links], pa.int64()) for n, c in enumerate("ab")})
 
-    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    rows = texts.join(groups, "doc_id").select("component", "part", "text", "text_key", "left", "right")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [text or b"" for text in _texts(batch)]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id"), "size": pa.array(map(len, texts), pa.int64()),
+                "packed": pa.array([pa.compress(text, "zstd", asbytes=True) for text in texts], pa.binary())})
+
+    # Texts cross the network twice, so they travel packed.
+    texts = documents.where("doc_id is not null").mapInArrow(pack, "doc_id long, size long, packed binary")
+    rows = texts.join(groups, "doc_id").select("component", "part", "packed", "size", "text_key", "left", "right")
     return rows.groupBy("component", "part").applyInArrow(compare, "a long, b long")
 
 
