@@ -22,7 +22,7 @@ from starloom.llm.ngrams import ngram_cells
 SIZES = (3, 4, 5)
 BITS = 18
 #: Labelled texts of each class that the fit reads at most.
-SAMPLE_PER_CLASS = 4000
+SAMPLE_PER_CLASS = 3000
 
 
 def _features(text: str | None) -> np.ndarray:
@@ -55,13 +55,14 @@ class ToxicityModel:
 
 def _regression(rows: list[np.ndarray], toxic: np.ndarray, least_ratio: float, penalty: float, steps: int) -> tuple[np.ndarray, float]:
     """Weights over the n-gram cells, with the naive Bayes ratios multiplied in."""
-    cells, lengths = np.concatenate(rows), np.array([len(r) for r in rows])
-    owner = np.repeat(np.arange(len(rows)), lengths)
-    share = [1 + np.bincount(cells[toxic[owner] == c], minlength=1 << BITS) for c in (0, 1)]
+    share = [np.ones(1 << BITS), np.ones(1 << BITS)]
+    for row, label in zip(rows, toxic, strict=True):
+        share[label][row] += 1
     ratio = np.log(share[1] / (1 + toxic.sum())) - np.log(share[0] / (1 + len(toxic) - toxic.sum()))
     ratio[np.abs(ratio) < least_ratio] = 0
-    keep = ratio[cells] != 0
-    cells, owner = cells[keep], owner[keep]
+    rows = [row[ratio[row] != 0] for row in rows]
+    cells = np.concatenate(rows)
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     value = ratio[cells]
     weights, bias = np.zeros(1 << BITS), 0.0
     ahead, ahead_bias = weights, bias
@@ -108,13 +109,21 @@ def fit_toxicity(
                 "cells": pa.array([c.astype(np.int32).tobytes() for c in cells], pa.binary()),
             })
 
-    rows = sample.select("toxic", "text").mapInArrow(features, "toxic int, cells binary").toArrow()
-    toxic = rows.column("toxic").to_numpy()
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, cells = [], []
+        for batch in batches:
+            toxic += batch.column("toxic").to_pylist()
+            cells += [np.frombuffer(c, dtype=np.int32) for c in batch.column("cells").to_pylist()]
+        if len(set(toxic)) == 2:
+            weights, bias = _regression(cells, np.array(toxic), least_ratio, penalty, steps)
+            yield pa.RecordBatch.from_pydict({
+                "weights": pa.array([weights.astype(np.float32).tobytes()], pa.binary()), "bias": pa.array([float(bias)]), "sampled": pa.array([float(np.mean(toxic))])})
+
+    # The sample is bounded, so one task can hold its features.
+    rows = sample.select("toxic", "text").mapInArrow(features, "toxic int, cells binary").repartition(1)
+    fitted = rows.mapInArrow(train, "weights binary, bias double, sampled double").first()
     share = (counts.get(1, 0) + 1e-9) / (sum(counts.values()) + 1e-3)
-    if len(set(toxic.tolist())) < 2:
+    if fitted is None:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log(share / (1 - share))) if share < 1 else 10.0)
-    cells = [np.frombuffer(c, dtype=np.int32) for c in rows.column("cells").to_pylist()]
-    weights, bias = _regression(cells, toxic.astype(np.int64), least_ratio, penalty, steps)
-    sampled = toxic.mean()
-    bias += np.log(share / (1 - share)) - np.log(sampled / (1 - sampled))
-    return ToxicityModel(weights.astype(np.float32), float(bias))
+    bias = fitted["bias"] + np.log(share / (1 - share)) - np.log(fitted["sampled"] / (1 - fitted["sampled"]))
+    return ToxicityModel(np.frombuffer(fitted["weights"], dtype=np.float32), float(bias))
