@@ -24,8 +24,9 @@ from starloom.llm.hashing import mix, shingle_hashes, word_hashes
 from starloom.llm.storage import stored
 from starloom.llm.sums import sum_over_tasks
 
-#: Counters for words; words that share one only blur the order of tokens.
-WORD_CELLS = 1 << 21
+#: Counters for words.  Words that share one blur the order of tokens, which costs comparisons but no links;
+#: there should be a few times as many as frequent and rare words together.
+WORD_CELLS = 1 << 24
 #: Shingles that one comparing task holds at once from each side.
 CHUNK_SHINGLES = 1_000_000
 
@@ -38,24 +39,28 @@ def _cells(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(WORD_CELLS - 1)).astype(np.int64)
 
 
-def word_counts(texts: DataFrame) -> np.ndarray:
-    """Occurrences of words over all texts, in ``WORD_CELLS`` hashed counters."""
+def word_levels(texts: DataFrame) -> np.ndarray:
+    """How often words occur in all texts, on a logarithmic scale of bytes, in ``WORD_CELLS`` hashed counters."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(WORD_CELLS, dtype=np.int64)
+        total = np.zeros(WORD_CELLS, dtype=np.uint32)
         for batch in batches:
-            cells = [_cells(word_hashes(text)) for text in _texts(batch) if text]
-            total += np.bincount(np.concatenate([np.empty(0, np.int64), *cells]), minlength=WORD_CELLS)
+            for text in _texts(batch):
+                if text:
+                    np.add.at(total, _cells(word_hashes(text)), np.uint32(1))
         return total
 
-    return sum_over_tasks(texts.select("text"), count, WORD_CELLS)
+    def level(counts: np.ndarray) -> np.ndarray:
+        return np.round(np.log2(1 + counts.astype(np.float32)) * 7.9).astype(np.uint8)
+
+    return sum_over_tasks(texts.select("text"), count, WORD_CELLS, np.uint32, level)
 
 
 class TokenOrders:
-    """Global orders of shingles, made from word counts."""
+    """Global orders of shingles: by their rarest word, and by how rare their words are together."""
 
-    def __init__(self, counts: np.ndarray, shingle_words: int, percent: int) -> None:
-        self.counts = np.minimum(counts, 2**32 - 1).astype(np.uint32)
+    def __init__(self, levels: np.ndarray, shingle_words: int, percent: int) -> None:
+        self.levels = levels
         self.shingle_words, self.percent = shingle_words, percent
 
     def tokens(self, text: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -65,15 +70,13 @@ class TokenOrders:
         tokens, at = np.unique(found, return_index=True)
         if not len(tokens):
             return tokens, [np.empty(0, bool)] * 2
-        counts = self.counts[_cells(words)]
-        rarest, logs = counts[: len(found)], np.log1p(counts)
-        total = logs[: len(found)]
+        levels = self.levels[_cells(words)].astype(np.int32)
+        rarest = total = levels[: len(found)]
         for k in range(1, len(words) - len(found) + 1):
-            rarest = np.minimum(rarest, counts[k : k + len(found)])
-            total = total + logs[k : k + len(found)]
+            rarest = np.minimum(rarest, levels[k : k + len(found)])
+            total = total + levels[k : k + len(found)]
         first = len(tokens) - -(-self.percent * len(tokens) // 100) + 1
-        # The sums are rounded, so that equal shingles have equal keys whatever the machine.
-        keys = [(tokens, rarest[at]), (mix(tokens), np.round(total[at] * 64).astype(np.int64))]
+        keys = [(tokens, rarest[at]), (mix(tokens), total[at])]
         out = []
         for ties, key in keys:
             mask = np.zeros(len(tokens), dtype=bool)
@@ -225,7 +228,7 @@ def similar_groups(
     Shingles and texts are told apart by 64-bit hashes.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    orders = TokenOrders(word_counts(documents), shingle_words, percent)
+    orders = TokenOrders(word_levels(documents), shingle_words, percent)
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,12 +15,14 @@ _SCHEMA = "slice int, task long, total binary"
 
 
 def sum_over_tasks(
-    df: DataFrame, task_total: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int, dtype: type = np.int64
+    df: DataFrame, task_total: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int, dtype: type = np.int64,
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> np.ndarray:
     """Add up one array of ``length`` numbers per task.
 
     ``task_total`` turns a task's batches into its array.  The arrays meet in
-    a tree, 64 at a time, so that only the final sum reaches the driver.
+    a tree, 64 at a time, so that only the final sum reaches the driver,
+    where ``finish`` may turn its numbers into smaller ones.
     """
     size = -(-length // _SLICES)
 
@@ -38,12 +40,14 @@ def sum_over_tasks(
             yield pa.RecordBatch.from_pydict(row(part, TaskContext.get().partitionId(), total[part * size : (part + 1) * size]))
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
-        return pa.table(row(key[0].as_py(), key[1].as_py(), sum(map(unpack, table.column("total").to_pylist()))))
+        total = np.zeros(size, dtype=dtype)
+        for data in table.column("total").to_pylist():
+            total += unpack(data)
+        return pa.table(row(key[0].as_py(), key[1].as_py(), total))
 
     rows = df.mapInArrow(totals, _SCHEMA)
     for _ in range(3):
         rows = rows.withColumn("task", F.expr("task div 64")).groupBy("slice", "task").applyInArrow(add, _SCHEMA)
-    out = np.zeros(size * _SLICES, dtype=dtype)
-    for r in rows.collect():
-        out[r["slice"] * size : (r["slice"] + 1) * size] += unpack(r["total"])
-    return out[:length]
+    slices = {r["slice"]: finish(unpack(r["total"])) for r in rows.collect()}
+    none = finish(np.zeros(size, dtype=dtype))
+    return np.concatenate([slices.get(part, none) for part in range(_SLICES)])[:length]
