@@ -25,8 +25,11 @@ from starloom.llm.storage import stored
 from starloom.llm.sums import sum_over_tasks
 
 #: Counters for words.  Words that share one blur the order of tokens, which costs comparisons but no links;
-#: there should be a few times as many as frequent and rare words together.
-WORD_CELLS = 1 << 24
+#: there should be a few for each word that is not very rare.
+WORD_CELLS = 1 << 21
+#: Texts whose shingles travel together (a power of two), and shingles per range of hashes, about.
+_BLOCK_TEXTS = 1 << 12
+_RANGE_SHINGLES = 1 << 21
 #: Shingles that one comparing task holds at once from each side.
 CHUNK_SHINGLES = 1_000_000
 
@@ -135,6 +138,64 @@ def _fingerprint(text: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(b" ".join(text.lower().split()), digest_size=8).digest(), "little", signed=True)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed rising 64-bit numbers: their differences, bytes sorted by weight."""
+    planes = np.diff(values, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    count = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], count * 8, "zstd", asbytes=True), np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, count).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _mostly_shared(documents: DataFrame, prints: DataFrame, orders: TokenOrders) -> DataFrame:
+    """The ``prints`` of texts that share at least ``percent`` of their shingles with others; no other text can link.
+
+    The shingles of a block of texts travel in one packed list per range of
+    hashes.  The task of a range sees which occur twice and counts them per text.
+    """
+    total = prints.agg(F.sum("n_shingles")).first()[0] or 0
+    bits = (total // _RANGE_SHINGLES).bit_length()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _BLOCK_TEXTS):
+                texts = [t for t in _texts(batch.slice(start, _BLOCK_TEXTS)) if t and t.split()]
+                found = [np.unique(shingle_hashes(word_hashes(t), orders.shingle_words)) for t in texts]
+                # The low bits of a hash give way to the text's number in the block.
+                values = [(f & ~np.uint64(_BLOCK_TEXTS - 1)) | np.uint64(n) for n, f in enumerate(found)]
+                values = np.sort(np.concatenate([np.empty(0, np.uint64), *values]))
+                parts = (values >> np.uint64(63 - bits)).astype(np.int64) >> 1
+                keys = np.array([_fingerprint(t) for t in texts], np.int64).tobytes()
+                cuts = np.searchsorted(parts, np.arange((1 << bits) + 1))
+                used = np.flatnonzero(np.diff(cuts))
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array(used, pa.int32()), "keys": pa.array([keys] * len(used), pa.binary()),
+                    "data": pa.array([_pack(values[cuts[p] : cuts[p + 1]]) for p in used], pa.binary())})
+
+    def count(table: pa.Table) -> pa.Table:
+        lists = [_unpack(d) for d in table.column("data").to_pylist()]
+        tokens = np.concatenate(lists) >> np.uint64(_BLOCK_TEXTS.bit_length() - 1)
+        ordered = np.sort(tokens)
+        repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+        keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for values, names in zip(lists, table.column("keys").to_pylist(), strict=True):
+            own = values >> np.uint64(_BLOCK_TEXTS.bit_length() - 1)
+            at = np.minimum(np.searchsorted(repeated, own), max(0, len(repeated) - 1))
+            shared = repeated[at] == own if len(repeated) else np.zeros(len(own), bool)
+            number = np.bincount((values[shared] & np.uint64(_BLOCK_TEXTS - 1)).astype(np.int64))
+            keys.append(np.frombuffer(names, np.int64)[np.flatnonzero(number)])
+            counts.append(number[number > 0])
+        return pa.table({"key": pa.array(np.concatenate(keys)), "shared": pa.array(np.concatenate(counts), pa.int64())})
+
+    lists = documents.where("doc_id is not null").select("text").mapInArrow(split, "part int, keys binary, data binary")
+    shared = lists.groupBy("part").applyInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+    return prints.join(shared, F.col("text_key") == F.col("key")).where(
+        100 * F.col("shared") >= orders.percent * F.col("n_shingles")).select(*prints.columns)
+
+
 def _candidates(prints: DataFrame) -> DataFrame:
     """Texts that may link, by groups closed under sharing a first token: node, component."""
     tokens = prints.select(F.col("text_key").alias("node"), F.explode("first").alias("token"))
@@ -186,6 +247,7 @@ def _verified(documents: DataFrame, prints: DataFrame, orders: TokenOrders, chun
     several chunks, the texts outside its largest component so far are then
     compared with all chunks; pairs inside that component need no comparison.
     """
+    prints = stored(_mostly_shared(documents, prints, orders), "shared")
     found = prints.join(_candidates(prints), F.col("text_key") == F.col("node")).groupBy("component", "text_key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")
     )
