@@ -277,7 +277,8 @@ def lookup(
     n = max(2, salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     l = l.withColumn(
         "_ls",
-        F.when(F.col("_lk").isin(hot), F.floor(F.rand(29) * n).cast("int")).otherwise(F.lit(0)),
+        # From the row's own values, so that a repeated task deals its rows out as before.
+        F.when(F.col("_lk").isin(hot), F.pmod(F.xxhash64(*left.columns), F.lit(n)).cast("int")).otherwise(F.lit(0)),
     )
     r = r.withColumn(
         "_rs",

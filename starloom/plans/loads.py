@@ -57,22 +57,20 @@ class Step:
 
 
 def unfinished_run(wh: Warehouse) -> Run | None:
-    """The most recent run whose latest attempt at some table failed.
+    """The newest run, if it failed or stopped before its last table was written.
 
     Rebuilt from the stored audit (run id, load time, as_of), so a new
-    process can resume it after a crash or a failure.
+    process can resume it after a crash or a failure.  Older runs never count,
+    since later ones have replaced their tables.
     """
     wh.create_layers()
     audit = wh.audit()
-    latest = audit.groupBy("run_id", "layer", "table_name").agg(
-        F.max_by("status", "written_at").alias("status"), F.max("written_at").alias("written_at")
-    )
-    failed = latest.where(F.col("status") == "failed").agg(
-        F.max_by("run_id", "written_at").alias("run_id")
-    ).first()
-    if failed is None or failed["run_id"] is None:
+    newest = audit.agg(F.max_by("run_id", "written_at")).first()[0]
+    own = audit.where(F.col("run_id") == newest)
+    latest = own.groupBy("layer", "table_name").agg(F.max_by("status", F.struct("written_at", F.col("status") != "started")).alias("status"))
+    if newest is None or latest.where("status != 'ok'").isEmpty():
         return None
-    row = audit.where(F.col("run_id") == failed["run_id"]).select("run_id", "load_time", "as_of").first()
+    row = own.select("run_id", "load_time", "as_of").first()
     return Run(run_id=row["run_id"], load_time=row["load_time"], as_of=row["as_of"])
 
 
@@ -94,15 +92,24 @@ def run_steps(
 ) -> list[AuditRow]:
     """Write each step's table in order, auditing every write.
 
-    Returns the audit rows of the steps run.  On the first failure its row is
-    stored with the rows before it, and :class:`LoadFailed` is raised.
-    ``interrupt_at`` stops the run while that table is being replaced (the
-    table is left empty), as a crash would.
+    Returns the audit rows of the steps run.  A table is marked as started
+    before it is written and its outcome is stored right after, so that even
+    a killed run shows where it stood.  The first failure raises
+    :class:`LoadFailed`.  ``interrupt_at`` stops the run while that table is
+    being replaced (the table is left empty), as a crash would.
     """
     audit: list[AuditRow] = []
-    for i, step in enumerate(steps):
-        if (step.layer, step.table) in skip:
-            continue
+    todo = [(i, step) for i, step in enumerate(steps) if (step.layer, step.table) not in skip]
+
+    def row(i: int, step: Step, status: str, rows: int | None = None, seconds: float = 0.0, error: Exception | None = None) -> AuditRow:
+        return AuditRow(
+            run.run_id, run.load_time, run.as_of, i, step.layer, step.table, rows, seconds, status,
+            type(error).__name__ if error else None, str(error) if error else None, dt.datetime.now(),
+        )
+
+    if todo:
+        wh.append_audit([row(*todo[0], "started")])
+    for n, (i, step) in enumerate(todo):
         start = time.monotonic()
         try:
             if interrupt_at == (step.layer, step.table):
@@ -110,18 +117,11 @@ def run_steps(
                 raise RefreshInterrupted(f"stopped while replacing {step.layer}.{step.table}")
             rows = wh.overwrite(step.layer, step.table, step.build())
         except Exception as exc:
-            audit.append(AuditRow(
-                run.run_id, run.load_time, run.as_of, i, step.layer, step.table, None,
-                time.monotonic() - start, "failed", type(exc).__name__, str(exc)[:2000],
-                dt.datetime.now(),
-            ))
-            wh.append_audit(audit)
+            audit.append(row(i, step, "failed", None, time.monotonic() - start, exc))
+            wh.append_audit(audit[-1:])
             raise LoadFailed(f"{step.layer}.{step.table}: {exc}") from exc
-        audit.append(AuditRow(
-            run.run_id, run.load_time, run.as_of, i, step.layer, step.table, rows,
-            time.monotonic() - start, "ok", None, None, dt.datetime.now(),
-        ))
-    wh.append_audit(audit)
+        audit.append(row(i, step, "ok", rows, time.monotonic() - start))
+        wh.append_audit(audit[-1:] + [row(*following, "started") for following in todo[n + 1 : n + 2]])
     return audit
 
 
@@ -278,7 +278,7 @@ def run_audit(wh: Warehouse, run: Run) -> DataFrame:
     """The run's audit: the latest attempt of each table it wrote."""
     a = wh.audit().where(F.col("run_id") == run.run_id)
     latest = a.groupBy("layer", "table_name").agg(
-        F.max_by(F.struct(*a.columns), F.struct("written_at", "status")).alias("_r")
+        F.max_by(F.struct(*a.columns), F.struct("written_at", F.col("status") != "started")).alias("_r")
     )
     return latest.select("_r.*")
 

@@ -108,14 +108,23 @@ def valid_versions(sales: DataFrame, products: DataFrame, version_columns: tuple
 
 def margin_by_category_month(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, revenue, cost of goods in force on the order date, and margin
-    per category id and order month."""
-    s = sales.select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
-    matched = valid_versions(s, products, ("cat_id", "prd_cost"))
-    cost = F.col("sls_quantity").cast("long") * F.col("prd_cost")
-    out = matched.groupBy("cat_id", month_start("sls_order_dt").alias("order_month")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        total("sls_sales").alias("revenue"),
-        F.sum(cost).cast("long").alias("cost"),
+    per category id and order month.
+
+    Every line counts once.  Where several versions of a product are in force,
+    as for one listed under two categories, that with the latest start counts,
+    then the smallest category id and version id.
+    """
+    daily = sales.groupBy(fold("sls_prd_key").alias("sls_prd_key"), "sls_order_dt").agg(
+        F.count(F.lit(1)).alias("lines"), total("sls_sales").alias("revenue"), F.sum("sls_quantity").alias("quantity"),
+    )
+    age = F.datediff(F.lit("9999-12-31").cast("date"), "prd_start_dt")
+    matched = valid_versions(daily, products, ("cat_id", "prd_cost", "prd_start_dt", "prd_id")).groupBy(*daily.columns).agg(
+        F.min_by(F.struct("cat_id", "prd_cost"), F.struct(age, "cat_id", "prd_id")).alias("version")
+    )
+    out = matched.groupBy(F.col("version.cat_id").alias("cat_id"), month_start("sls_order_dt").alias("order_month")).agg(
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").cast("long").alias("revenue"),
+        F.sum(F.col("quantity") * F.col("version.prd_cost")).cast("long").alias("cost"),
     )
     return out.withColumn("margin", F.col("revenue") - F.col("cost"))
 

@@ -8,9 +8,8 @@ overwrite each other's tables.  Running a job twice replaces its tables.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import loads as LD
@@ -100,12 +99,17 @@ def refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compute the clean tables without writing anything; rows per table."""
+    """Compute the clean tables without keeping them; rows per table.
+
+    Every column is computed, so a value that would stop the load stops the preview.
+    """
     clean = S.build_silver(read_raw(spark, tables_dir), AS_OF, dt.datetime.now())
-    parts = [
-        clean[t].agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t in RAW_TABLES
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    rows = []
+    for t in RAW_TABLES:
+        seen = Observation()
+        clean[t].observe(seen, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+        rows.append((t, seen.get["rows"]))
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
 def layer_setup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,9 +34,10 @@ from starloom.sources.schemas import FEED_BY_NAME, FEEDS, MAX_FIELD_CHARS, Feed
 # A file with more rejected lines than this is refused whole.
 MAX_ERRORS = 10
 
-INT_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+INT_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _kind(dtype: T.DataType) -> str:

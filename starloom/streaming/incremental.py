@@ -32,6 +32,10 @@ SALES_COLUMNS = [
 CUSTOMER_BUCKETS = 64
 
 
+#: Explicit, since a batch without sales files leaves no file to take it from.
+LEDGER_SCHEMA = "file_name string, batch_id long"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -79,7 +83,7 @@ def append_new_sales_files(spark: SparkSession, tables: SalesAppendTables, lines
     """
     sales_lines = lines.where(F.col("feed") == "crm_sales")
     if _exists(spark, tables.ledger):
-        ledger = spark.read.parquet(tables.ledger)
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(tables.ledger)
         last = ledger.agg(F.max("batch_id")).first()[0] or 0
         taken = ledger.select("file_name")
         if fits_broadcast(taken):
@@ -99,7 +103,7 @@ def append_new_sales_files(spark: SparkSession, tables: SalesAppendTables, lines
 
 def sales_by_source(spark: SparkSession, tables: SalesAppendTables) -> DataFrame:
     """Rows and clean amount of the appended table per source."""
-    return spark.read.parquet(tables.sales).groupBy("source").agg(
+    return spark.read.schema("source string, sls_sales int").parquet(tables.sales).groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum("sls_sales"), F.lit(0)).cast("long").alias("amount"),
     )

@@ -21,10 +21,11 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="starloom-test-")
-    conf = {"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")}
+    conf = {
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+    }
     session = build_session(master="local[4]", app_name="starloom-tests", shuffle_partitions=8, conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from starloom.sources import landing as L
 
 T0 = dt.datetime(2024, 3, 1, 8, 0, 0)
@@ -99,3 +101,10 @@ def test_dates_and_timestamps_of_other_feeds(spark):
     assert cust[11002].cst_create_date is None
     prd = L.typed_rows(classified, "crm_prd").collect()
     assert prd[0].prd_start_dt == dt.datetime(2024, 1, 1) and prd[0].prd_end_dt is None
+
+
+def test_a_number_before_a_stray_line_break_is_refused(spark):
+    from starloom.sources.landing import INT_PATTERN
+
+    values = spark.createDataFrame([("10",), ("-3",), ("10\r",), ("1\n",), ("x",)], "v string")
+    assert [r[0] for r in values.select(F.col("v").rlike(INT_PATTERN)).collect()] == [True, True, False, False, False]

@@ -85,3 +85,44 @@ def test_published_fact_keys_resolve_to_published_dimensions(spark, small_dir):
     n = prod.count()
     assert prod.agg(F.min("product_key"), F.max("product_key")).first() == (1, n)
     assert os.path.basename(wh.path("gold", "fact_sales")) == "fact_sales"
+
+
+def test_a_killed_run_resumes_and_an_old_failure_does_not(spark, small_dir):
+    wh = _warehouse(spark, "killed")
+    wh.create_layers()
+    built = []
+
+    def table(name, error=None):
+        def build():
+            if error:
+                raise error
+            built.append(name)
+            return read_table(spark, small_dir, name)
+        return LD.Step("bronze", name, build)
+
+    first = LD.Run()
+    with pytest.raises(KeyboardInterrupt):
+        LD.run_steps(wh, first, [table("crm_cust_info"), table("erp_loc_a101", KeyboardInterrupt())])
+    found = LD.unfinished_run(wh)
+    assert found.run_id == first.run_id
+    assert LD.completed_steps(wh, found) == {("bronze", "crm_cust_info")}
+
+    # The whole of a long message is kept.
+    with pytest.raises(LD.LoadFailed):
+        LD.run_steps(wh, first, [table("erp_loc_a101", ValueError("x" * 5000))])
+    assert LD.run_audit(wh, first).where("status = 'failed'").first()["error_message"] == "x" * 5000
+
+    LD.run_steps(wh, LD.Run(), [table("crm_cust_info"), table("erp_loc_a101")])
+    assert LD.unfinished_run(wh) is None
+
+
+def test_preview_stops_at_an_impossible_date(spark, small_dir, tmp_path):
+    from starloom.queries import loads
+
+    for name in RAW_TABLES:
+        df = read_table(spark, small_dir, name)
+        if name == "crm_sales_details":
+            df = df.withColumn("sls_order_dt", F.lit(20231340))  # made up for the test
+        df.write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(Exception, match="20231340|date|DATE"):
+        loads.silver_dry_run(spark, str(tmp_path)).collect()
