@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +161,7 @@ def _mostly_shared(documents: DataFrame, prints: DataFrame, orders: TokenOrders)
     bits = (total // _RANGE_SHINGLES).bit_length()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, len(batch), _BLOCK_TEXTS):
                 texts = [t for t in _texts(batch.slice(start, _BLOCK_TEXTS)) if t and t.split()]
@@ -171,8 +173,11 @@ def _mostly_shared(documents: DataFrame, prints: DataFrame, orders: TokenOrders)
                 keys = np.array([_fingerprint(t) for t in texts], np.int64).tobytes()
                 cuts = np.searchsorted(parts, np.arange((1 << bits) + 1))
                 used = np.flatnonzero(np.diff(cuts))
+                block += 1
+                # The texts' keys go along with one of the lists.
                 yield pa.RecordBatch.from_pydict({
-                    "part": pa.array(used, pa.int32()), "keys": pa.array([keys] * len(used), pa.binary()),
+                    "part": pa.array(used, pa.int32()), "block": pa.array([block] * len(used), pa.int64()),
+                    "keys": pa.array([keys, *[None] * (len(used) - 1)][: len(used)], pa.binary()),
                     "data": pa.array([_pack(values[cuts[p] : cuts[p + 1]]) for p in used], pa.binary())})
 
     def count(table: pa.Table) -> pa.Table:
@@ -180,18 +185,25 @@ def _mostly_shared(documents: DataFrame, prints: DataFrame, orders: TokenOrders)
         tokens = np.concatenate(lists) >> np.uint64(_BLOCK_TEXTS.bit_length() - 1)
         ordered = np.sort(tokens)
         repeated = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for values, names in zip(lists, table.column("keys").to_pylist(), strict=True):
+        counts = []
+        for values in lists:
             own = values >> np.uint64(_BLOCK_TEXTS.bit_length() - 1)
             at = np.minimum(np.searchsorted(repeated, own), max(0, len(repeated) - 1))
             shared = repeated[at] == own if len(repeated) else np.zeros(len(own), bool)
-            number = np.bincount((values[shared] & np.uint64(_BLOCK_TEXTS - 1)).astype(np.int64))
-            keys.append(np.frombuffer(names, np.int64)[np.flatnonzero(number)])
-            counts.append(number[number > 0])
-        return pa.table({"key": pa.array(np.concatenate(keys)), "shared": pa.array(np.concatenate(counts), pa.int64())})
-
-    lists = documents.where("doc_id is not null").select("text").mapInArrow(split, "part int, keys binary, data binary")
-    shared = lists.groupBy("part").applyInArrow(count, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
+            number = np.bincount((values[shared] & np.uint64(_BLOCK_TEXTS - 1)).astype(np.int64), minlength=_BLOCK_TEXTS)
+            counts.append(pa.compress(number.astype(np.uint32).tobytes(), "zstd", asbytes=True))
+        return pa.table({"block": table.column("block"), "keys": table.column("keys"), "counts": pa.array(counts, pa.binary())})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(_BLOCK_TEXTS, np.int64)
+        for data in table.column("counts").to_pylist():
+            total += np.frombuffer(pa.decompress(data, 4 * _BLOCK_TEXTS, "zstd", asbytes=True), np.uint32)
+        keys = np.frombuffer(next(k for k in table.column("keys").to_pylist() if k is not None), np.int64)
+        return pa.table({"key": pa.array(keys), "shared": pa.array(total[: len(keys)])})
+
+    lists = documents.where("doc_id is not null").select("text").mapInArrow(split, "part int, block long, keys binary, data binary")
+    counts = lists.groupBy("part").applyInArrow(count, "block long, keys binary, counts binary")
+    shared = counts.groupBy("block").applyInArrow(add, "key long, shared long").groupBy("key").agg(F.sum("shared").alias("shared"))
     return prints.join(shared, F.col("text_key") == F.col("key")).where(
         100 * F.col("shared") >= orders.percent * F.col("n_shingles")).select(*prints.columns)
 
