@@ -33,6 +33,19 @@ _BLOCK_TEXTS = 1 << 12
 _RANGE_SHINGLES = 1 << 21
 #: Shingles that one comparing task holds at once from each side.
 CHUNK_SHINGLES = 1_000_000
+#: Bits of the filter that keeps texts without candidates from being shuffled.
+_FILTER_BITS = 1 << 25
+_BITMAP = 1 << 15
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit per remainder of ``doc_id``, set for those that occur; packed, of the same size for any input."""
+    cell = F.pmod("doc_id", F.lit(_FILTER_BITS)) + 1
+    rows = ids.groupBy(F.bitmap_bucket_number(cell).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+    out = np.zeros((_FILTER_BITS // _BITMAP, _BITMAP // 8), np.uint8)
+    for row in rows.collect():
+        out[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes | None]:
@@ -238,8 +251,12 @@ def _links(documents: DataFrame, groups: DataFrame, orders: TokenOrders) -> Data
             links = similar_pairs(sets, firsts, left, right, orders.percent)
         return pa.table({c: pa.array([keys[link[n]] for link in links], pa.int64()) for n, c in enumerate("ab")})
 
+    wanted = _id_filter(groups)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            cells = batch.column("doc_id").to_numpy() % _FILTER_BITS
+            batch = batch.filter(pa.array((wanted[cells >> 3] >> (cells & 7)) & 1 == 1))
             texts = [text or b"" for text in _texts(batch)]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "size": pa.array(map(len, texts), pa.int64()),
