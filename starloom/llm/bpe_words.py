@@ -104,24 +104,19 @@ def _part(block: int, part: int, doc_ids: pa.Array | None, sizes: bytes | None,
 def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of every text: doc_id and ids, an array of int.
 
-    Needs ``doc_id`` and ``text``, read from stored files: the texts are
-    visited twice and must come in the same order, else the job fails.  A
-    text that is null or empty has no ids; null and repeated doc_ids keep a
+    Needs ``doc_id`` and ``text``, best read from stored files: a task that is
+    repeated must see its texts in the same order, else the job fails.  A text that is null or empty has no ids; null and repeated doc_ids keep a
     row each.  Special tokens are ordinary text.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // RANGE_BYTES + 1
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _words(F.col("text")).alias("words"))
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in _blocks(batches):
-            _, _, codes = _distinct(block, ranges)
+            found, own, codes = _distinct(block, ranges)
             sizes = np.diff(block.column("words").offsets.to_numpy())
             yield _part(number, -1, block.column("doc_id"), _pack(sizes), _pack(codes))
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in _blocks(batches):
-            found, own, _ = _distinct(block, ranges)
             cuts = np.searchsorted(own, np.arange(ranges + 1))
             for part in np.flatnonzero(np.diff(cuts)):
                 # No UTF-8 text holds the byte 255.
@@ -131,7 +126,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known, current = _encoder(ranks), {}, None
         for batch in batches:
-            for row in batch.select(["block", "part", "data"]).to_pylist():
+            for row in batch.to_pylist():
+                if row["part"] == -1:  # places need no encoding and pass through
+                    yield _part(row["block"], -1, pa.array(row["doc_ids"], pa.int64()), row["sizes"], row["data"])
+                    continue
                 if row["part"] != current:
                     known, current = {}, row["part"]
                 data = pa.decompress(row["data"][:-8], int.from_bytes(row["data"][-8:], "little"), "zstd", asbytes=True)
@@ -150,7 +148,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         sizes = np.concatenate([np.empty(0, np.int64), *(_unpack(r["sizes"]) for r in rows[1:])]).astype(np.int64)
         flat = np.concatenate([np.empty(0, np.uint32), *(_unpack(r["data"]) for r in rows[1:])]).astype(np.int32)
         if place["part"] != -1 or len(sizes) != (int(codes.max()) + 1 if len(codes) else 0):
-            raise ValueError("the texts changed between two readings; store the table first")
+            raise ValueError("a repeated task saw the texts in another order; store the table first")
         starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
         ends = np.cumsum(lengths)
         ids = flat[np.arange(int(lengths.sum())) + np.repeat(starts - ends + lengths, lengths)]
@@ -160,8 +158,10 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             "ids": pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids)),
         })
 
-    back = texts.mapInArrow(words, _PARTS).repartition("part").sortWithinPartitions("part").mapInArrow(encoded, _PARTS)
-    return texts.mapInArrow(places, _PARTS).union(back).groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>")
+    # Texts are split once: words go to the task of their range, places wait in that of their block.
+    task = F.when(F.col("part") == -1, -1 - F.col("block")).otherwise(F.col("part"))
+    dealt = texts.mapInArrow(parts, _PARTS).repartition(task).sortWithinPartitions("part")
+    return dealt.mapInArrow(encoded, _PARTS).groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
