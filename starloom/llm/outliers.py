@@ -23,6 +23,8 @@ _WINDOW = 8
 FEATURES = {"length": 0.35, "word_length": 0.08, "symbols": 0.05, "repeats": 0.1}
 #: Half of a chi-squared variable with four degrees of freedom lies below this.
 _MEDIAN_DISTANCE = 3.357
+#: Estimates (15 numbers each) of at most so many kinds go to every task; more are joined by a shuffle.
+BROADCAST_KINDS = 10_000
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -122,7 +124,9 @@ def _estimate(measured: DataFrame) -> DataFrame:
 
 
 def _distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Squared Mahalanobis distances from the estimate of each row's kind."""
+    """Squared Mahalanobis distances from the (stored) estimate of each row's kind."""
+    if estimate.count() <= BROADCAST_KINDS:
+        estimate = F.broadcast(estimate)
     parts = [sum(((F.col(f) - F.col(f"m{j}")) * F.col(f"w{i}{j}") for j, f in enumerate(list(FEATURES)[: i + 1])), F.lit(0.0)) for i in range(len(FEATURES))]
     return rows.join(estimate, "kind").withColumn("distance", sum((p**2 for p in parts), F.lit(0.0))).select(*rows.columns, "distance")
 
