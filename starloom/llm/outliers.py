@@ -23,7 +23,7 @@ _WINDOW = 8
 FEATURES = {"length": 0.35, "word_length": 0.08, "symbols": 0.05, "repeats": 0.1}
 #: Half of a chi-squared variable with four degrees of freedom lies below this.
 _MEDIAN_DISTANCE = 3.357
-#: Estimates (15 numbers each) of at most so many kinds go to every task; more are joined by a shuffle.
+#: Figures (up to 15 numbers) of at most so many kinds go to every task; more are joined by a shuffle.
 BROADCAST_KINDS = 10_000
 
 
@@ -84,28 +84,34 @@ def _transformed() -> dict[str, Column]:
     }
 
 
+def _join_small(rows: DataFrame, figures: DataFrame, key: str, few: bool, how: str = "inner") -> DataFrame:
+    """Join figures, one row per ``key``; where these are ``few``, the rows of a frequent key stay spread over all tasks."""
+    return rows.join(F.broadcast(figures) if few else figures, key, how)
+
+
 def _kinds(rows: DataFrame, least_group: int) -> DataFrame:
     """Add ``kind``: language and source, or the language's small sources together; null for fewer documents than ``least_group``."""
     pair, alone = F.xxhash64(F.col("lang").isNull(), "lang", F.col("source").isNull(), "source"), F.xxhash64(F.col("lang").isNull(), "lang")
     sources = rows.groupBy("lang", "source").count().select(
         pair.alias("pair"), "count", F.when(F.col("count") >= least_group, pair).otherwise(alone).alias("kind"))
     large = sources.groupBy("kind").agg(F.sum("count").alias("n")).where(F.col("n") >= least_group).select("kind")
-    return rows.withColumn("pair", pair).join(sources.join(large, "kind").select("pair", "kind"), "pair", "left").drop("pair")
+    named = stored(sources.join(large, "kind").select("pair", "kind"), "kinds")
+    return _join_small(rows.withColumn("pair", pair), named, "pair", named.count() <= BROADCAST_KINDS, "left").drop("pair")
 
 
-def _first_distance(rows: DataFrame) -> DataFrame:
+def _first_distance(rows: DataFrame, few: bool) -> DataFrame:
     """Squared distances from each kind's medians, every statistic scaled by its quartiles."""
     quartiles = rows.groupBy("kind").agg(*(F.percentile_approx(f, [0.25, 0.5, 0.75]).alias(f"_{f}") for f in FEATURES))
     total = sum((((F.col(f) - F.col(f"_{f}")[1]) / F.greatest((F.col(f"_{f}")[2] - F.col(f"_{f}")[0]) / 1.349, F.lit(least))) ** 2
                  for f, least in FEATURES.items()), F.lit(0.0))
-    return rows.join(quartiles, "kind").withColumn("distance", total)
+    return _join_small(rows, quartiles, "kind", few).withColumn("distance", total)
 
 
-def _estimate(measured: DataFrame) -> DataFrame:
+def _estimate(measured: DataFrame, few: bool) -> DataFrame:
     """Centre and inverse triangular root of the covariance, from the half of each kind that has the least distances."""
     names = list(FEATURES)
     half = measured.groupBy("kind").agg(F.percentile_approx("distance", 0.5).alias("cut"))
-    inner = measured.select("kind", "distance", *names).join(half, "kind").where("distance <= cut")
+    inner = _join_small(measured.select("kind", "distance", *names), half, "kind", few).where("distance <= cut")
     moments = inner.groupBy("kind").agg(
         *(F.avg(f).alias(f"m{i}") for i, f in enumerate(names)),
         *(F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i in range(len(names)) for j in range(i + 1)))
@@ -123,12 +129,10 @@ def _estimate(measured: DataFrame) -> DataFrame:
     return moments.select("kind", *(f"m{i}" for i in range(len(names))), *(f"w{i}{j}" for i in range(len(names)) for j in range(i + 1)))
 
 
-def _distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+def _distance(rows: DataFrame, estimate: DataFrame, few: bool) -> DataFrame:
     """Squared Mahalanobis distances from the (stored) estimate of each row's kind."""
-    if estimate.count() <= BROADCAST_KINDS:
-        estimate = F.broadcast(estimate)
     parts = [sum(((F.col(f) - F.col(f"m{j}")) * F.col(f"w{i}{j}") for j, f in enumerate(list(FEATURES)[: i + 1])), F.lit(0.0)) for i in range(len(FEATURES))]
-    return rows.join(estimate, "kind").withColumn("distance", sum((p**2 for p in parts), F.lit(0.0))).select(*rows.columns, "distance")
+    return _join_small(rows, estimate, "kind", few).withColumn("distance", sum((p**2 for p in parts), F.lit(0.0))).select(*rows.columns, "distance")
 
 
 def judge_quality(
@@ -151,12 +155,13 @@ def judge_quality(
     rows = stored(rows.withColumns({"base_failed": failed, **_transformed()}), "statistics")
     sound = stored(_kinds(rows.where(~F.col("base_failed")), least_group), "sound")
     judged = sound.where("kind is not null")
-    measured, estimate = _first_distance(judged), None
+    few = judged.select("kind").distinct().count() <= BROADCAST_KINDS
+    measured = _first_distance(judged, few)
     for _ in range(steps):
-        estimate = stored(_estimate(measured), "estimate")
-        measured = _distance(judged, estimate)
+        estimate = stored(_estimate(measured, few), "estimate")
+        measured = _distance(judged, estimate, few)
     middle = measured.groupBy("kind").agg((F.percentile_approx("distance", 0.5) / _MEDIAN_DISTANCE).alias("unit"))
-    scaled = measured.join(middle, "kind").withColumn("distance", F.sqrt(F.col("distance") / F.greatest("unit", F.lit(1.0))))
+    scaled = _join_small(measured, middle, "kind", few).withColumn("distance", F.sqrt(F.col("distance") / F.greatest("unit", F.lit(1.0))))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     none = F.lit(None).cast("double").alias("distance")
     out = scaled.select(*counts, "distance").unionByName(sound.where("kind is null").select(*counts, none)).unionByName(
