@@ -4,34 +4,24 @@ gap-free surrogate keys and skew-aware lookups.
 
 from __future__ import annotations
 
-import math
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.session import checkpoint_dir
 
-# A right-hand side is broadcast to every task only when it has at most this
-# many rows and its estimated size (rows times the schema's row width) is at
-# most BROADCAST_BYTES.  The count is measured before the join, so the
-# broadcast never grows with the data unchecked.
-BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 64 * 1024 * 1024
-
 # Windows partitioned by a key run one key per task; they are used only when
 # the largest key group is measured to hold at most this many rows.
 WINDOW_GROUP_ROWS = 2_000_000
 
-# A left-hand key holding more than this share of the rows is "hot": its rows
-# are spread over several tasks instead of one.
-HOT_KEY_SHARE = 0.002
-
-# Rows sampled from the left side to find hot keys.
-HOT_KEY_SAMPLE = 200_000
+# Folders written inside the innermost ``temporary_tables`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def _sortable(df: DataFrame, name: str) -> Column:
@@ -101,12 +91,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     Parquet under the session's checkpoint folder (shared storage) and read
     back, which pins the sampled range bounds and cuts the lineage.  The
     per-partition counts (one number per partition, so bounded by the
-    partition count) then give every partition its offset, which is
-    broadcast as a small local table.
+    partition count) then give every partition its offset, a constant of the
+    plan.
     ``order`` should be total (end with a unique column) for a stable result;
     fully identical rows may swap numbers, which changes no content.
     """
-    spark = df.sparkSession
     cols = df.columns
     tagged = df.orderBy(*order).select(
         *cols,
@@ -118,54 +107,43 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     counts = sorted(
         (r[0], r[1]) for r in pinned.groupBy("_part").agg(F.count(F.lit(1))).collect()
     )
-    offsets, running = [], 0
+    offsets, running = [0] * (counts[-1][0] + 1 if counts else 1), 0
     for part, n in counts:
-        offsets.append((part, running))
+        offsets[part] = running
         running += n
-    offsets_df = spark.createDataFrame(offsets, "_part int, _offset long")
+    offset = F.get(F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>"), F.col("_part"))
     position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return pinned.join(F.broadcast(offsets_df), "_part").select(
-        (F.col("_offset") + position + F.lit(1)).cast("long").alias(name), *cols
-    )
+    return pinned.select((offset + position + F.lit(1)).cast("long").alias(name), *cols)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
 
     This cuts the lineage (a lost executor re-reads the files instead of
     recomputing, and sampled or random values stay fixed) with a single
-    compressed write.
+    compressed write.  Spark also knows the size of the stored table, so joins
+    broadcast it only while it is small.
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "starloom", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit+1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def _width(dtype: T.DataType) -> int:
-    """Estimated bytes of one value (Spark's planning defaults)."""
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        return 20
-    if isinstance(dtype, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
-        return 8
-    if isinstance(dtype, (T.IntegerType, T.FloatType, T.DateType)):
-        return 4
-    if isinstance(dtype, (T.ShortType, T.ByteType, T.BooleanType)):
-        return 2
-    if isinstance(dtype, T.StructType):
-        return sum(_width(f.dataType) for f in dtype.fields)
-    return 32
-
-
-def fits_broadcast(df: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> bool:
-    """True when ``df`` is measured small enough to broadcast."""
-    width = max(8, sum(_width(f.dataType) for f in df.schema.fields))
-    return row_count_at_most(df, min(rows, size // width))
+    if (written := _written.get()) is not None:
+        written.append(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`materialize` writes inside the block when the block ends."""
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in written:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
@@ -208,41 +186,11 @@ def with_next(
     return joined.select(*cols, F.when(same, F.col("_next_value")).alias(name))
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    share: float = HOT_KEY_SHARE,
-    sample_rows: int = HOT_KEY_SAMPLE,
-    seed: int = 17,
-) -> list:
-    """Keys that hold at least ``share`` of the rows, estimated on a sample.
-
-    At most ``1 / share`` keys can qualify, so the returned list is bounded
-    whatever the data size.
-    """
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).where(F.col(key).isNotNull())
-    if fraction < 1.0:
-        sample = sample.sample(fraction=fraction, seed=seed)
-    expected = total * fraction
-    threshold = max(2.0, share * expected)
-    rows = (
-        sample.groupBy(key).count().where(F.col("count") >= threshold)
-        .orderBy(F.col("count").desc()).limit(int(math.ceil(1 / share))).collect()
-    )
-    return [r[0] for r in rows]
-
-
 def lookup(
     left: DataFrame,
     right: DataFrame,
     left_key: Column,
     right_key: Column,
-    broadcast_rows: int = BROADCAST_ROWS,
-    salts: int | None = None,
     extra: Column | None = None,
 ) -> DataFrame:
     """Left outer equi-join of ``left`` to ``right`` on computed keys.
@@ -254,51 +202,24 @@ def lookup(
     sides (for example a date range); a left row with no right row meeting
     both conditions still appears once, with NULLs.
 
-    Strategy: a right side of at most ``broadcast_rows`` rows (measured) is
-    broadcast, so the left side is never shuffled.  A larger right side is
-    joined by shuffle; left keys holding a large share of the rows are salted
-    over ``salts`` tasks and their right rows replicated once per salt, so a
-    hot key never lands on a single task.
+    Neither side is run beforehand to be counted or sampled.  Spark broadcasts
+    a right side that its files, or its measured shuffle, show to be below the
+    session's threshold.  A larger one is joined by shuffle, where adaptive
+    execution splits the partition of a hot key over several tasks.
     """
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"lookup sides share column names: {sorted(clash)}")
-    out = left.columns + right.columns
-    l = left.withColumn("_lk", left_key)
-    r = right.withColumn("_rk", right_key)
-    base = F.col("_lk") == F.col("_rk")
+    match = F.col("_lk") == F.col("_rk")
     if extra is not None:
-        base = base & extra
-    if fits_broadcast(right, broadcast_rows):
-        return l.join(F.broadcast(r), base, "left").select(*out)
-    hot = hot_keys(l, "_lk")
-    if not hot:
-        return l.join(r, base, "left").select(*out)
-    n = max(2, salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    l = l.withColumn(
-        "_ls",
-        # From the row's own values, so that a repeated task deals its rows out as before.
-        F.when(F.col("_lk").isin(hot), F.pmod(F.xxhash64(*left.columns), F.lit(n)).cast("int")).otherwise(F.lit(0)),
-    )
-    r = r.withColumn(
-        "_rs",
-        F.explode(
-            F.when(F.col("_rk").isin(hot), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    )
-    cond = base & (F.col("_ls") == F.col("_rs"))
-    return l.join(r, cond, "left").select(*out)
+        match = match & extra
+    joined = left.withColumn("_lk", left_key).join(right.withColumn("_rk", right_key), match, "left")
+    return joined.select(*left.columns, *right.columns)
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on: str, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def keep_keys(df: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Rows of ``df`` whose ``on`` value occurs in the one-column ``keys``.
 
-    A left-semi join; the key set is broadcast when its measured size allows,
-    otherwise both sides shuffle and AQE splits skewed partitions.
+    A left-semi join, planned as in :func:`lookup`.
     """
-    keys = keys.select(F.col(keys.columns[0]).alias(on)).distinct()
-    if fits_broadcast(keys, broadcast_rows):
-        keys = F.broadcast(keys)
-    return df.join(keys, on, "left_semi")
+    return df.join(keys.select(F.col(keys.columns[0]).alias(on)), on, "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import fold
-from starloom.operators.modeling import fits_broadcast, keep_keys
+from starloom.operators.modeling import keep_keys
 
 
 def key_counts(df: DataFrame, keys: Sequence[Column | str], name: str = "n") -> DataFrame:
@@ -121,6 +121,18 @@ def unmatched_keys(df: DataFrame, col: str, reference: DataFrame, ref_col: str)
     """Rows of ``df`` whose key (through :func:`fold`) matches no reference key."""
     ref = reference.select(fold(ref_col).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     probe = df.withColumn("_probe", fold(col))
-    if fits_broadcast(ref):
-        ref = F.broadcast(ref)
     return probe.join(ref, probe["_probe"] == ref["_ref"], "left_anti").drop("_probe")
+
+
+def stray_spaces(df: DataFrame, table: str) -> DataFrame:
+    """Every text value that starts or ends with white space, with its column and rows.
+
+    White space means spaces, tabs, line breaks and no-break spaces.
+    """
+    space = r"[\x20\x09-\x0D\xA0]"
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts))
+    stray = F.filter(values, lambda v: v["value"].rlike(rf"^{space}|{space}\z"))
+    return df.select(F.inline(stray)).groupBy(F.lit(table).alias("table_name"), "column_name", "value").agg(F.count(F.lit(1)).alias("rows")).select(
+        "*", F.col("value").rlike(f"^{space}").alias("leading"), F.col("value").rlike(rf"{space}\z").alias("trailing")
+    )

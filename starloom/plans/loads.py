@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.modeling import temporary_tables
 from starloom.plans import gold as G
 from starloom.plans import silver as S
 from starloom.sources import csv_files
@@ -29,8 +30,6 @@ from starloom.sources import landing as L
 from starloom.sources.schemas import FEEDS, RAW_TABLES
 from starloom.sources.warehouse import AuditRow, Warehouse
 
-STAGED_LINES = "_landing_classified"
-
 
 class LoadFailed(RuntimeError):
     """A load step failed; its audit row has been stored."""
@@ -96,8 +95,16 @@ def run_steps(
     before it is written and its outcome is stored right after, so that even
     a killed run shows where it stood.  The first failure raises
     :class:`LoadFailed`.  ``interrupt_at`` stops the run while that table is
-    being replaced (the table is left empty), as a crash would.
+    being replaced (the table is left empty), as a crash would.  Intermediate
+    tables that the steps store are deleted at the end.
     """
+    with temporary_tables(wh.spark):
+        return _run_steps(wh, run, steps, skip, interrupt_at)
+
+
+def _run_steps(
+    wh: Warehouse, run: Run, steps: list[Step], skip: set[tuple[str, str]], interrupt_at: tuple[str, str] | None
+) -> list[AuditRow]:
     audit: list[AuditRow] = []
     todo = [(i, step) for i, step in enumerate(steps) if (step.layer, step.table) not in skip]
 
@@ -128,27 +135,12 @@ def run_steps(
 # --- bronze -------------------------------------------------------------------
 
 
-def stage_landing(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Parse the landing lines once and store the parse, partitioned by feed.
-
-    The stored lines carry their line-level reason; file refusals are then
-    decided from the stored copy (a small per-file count), and the raw tables
-    and the quarantine are written from it, each reading only its own feed.
-    """
-    split = L.split_lines(L.first_deliveries(lines)).select(
-        "feed", "file_name", "line_no", "line", "fields", "line_reason"
-    )
-    path = wh.path("bronze", STAGED_LINES)
-    split.write.mode("overwrite").partitionBy("feed").parquet(path)
-    return L.refuse_files(wh.spark.read.parquet(path), pin=True)
-
-
 def bronze_steps(wh: Warehouse, lines: DataFrame) -> list[Step]:
     staged: dict[str, DataFrame] = {}
 
     def parsed() -> DataFrame:
         if "df" not in staged:
-            staged["df"] = stage_landing(wh, lines)
+            staged["df"] = L.classify_lines(lines)
         return staged["df"]
 
     steps = [Step("bronze", f.table, lambda f=f: L.typed_rows(parsed(), f)) for f in FEEDS]
@@ -215,7 +207,7 @@ def silver_steps(wh: Warehouse, run: Run, raw: dict[str, DataFrame] | None = Non
         return raw if raw is not None else {t: wh.table("bronze", t) for t in RAW_TABLES}
 
     def build(table: str) -> DataFrame:
-        return S.build_silver(source(), run.as_of, run.load_time)[table]
+        return S.silver_builds(source(), run.as_of, run.load_time)[table]()
 
     return [Step("silver", t, lambda t=t: build(t)) for t in RAW_TABLES]
 

@@ -8,6 +8,7 @@ table's column order.  None of them writes anything.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,17 +134,26 @@ def clean_categories(raw: DataFrame, load_time=None) -> DataFrame:
     )
 
 
+def silver_builds(
+    raw: dict[str, DataFrame],
+    as_of: dt.date = DEFAULT_AS_OF,
+    load_time=None,
+) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each clean table, keyed by the raw table name, in load order."""
+    return {
+        "crm_cust_info": lambda: clean_customers(raw["crm_cust_info"], load_time),
+        "crm_prd_info": lambda: clean_products(raw["crm_prd_info"], load_time),
+        "crm_sales_details": lambda: clean_sales(raw["crm_sales_details"], load_time),
+        "erp_cust_az12": lambda: clean_demographics(raw["erp_cust_az12"], as_of, load_time),
+        "erp_loc_a101": lambda: clean_locations(raw["erp_loc_a101"], load_time),
+        "erp_px_cat_g1v2": lambda: clean_categories(raw["erp_px_cat_g1v2"], load_time),
+    }
+
+
 def build_silver(
     raw: dict[str, DataFrame],
     as_of: dt.date = DEFAULT_AS_OF,
     load_time=None,
 ) -> dict[str, DataFrame]:
     """All six clean tables, keyed by the raw table name, in load order."""
-    return {
-        "crm_cust_info": clean_customers(raw["crm_cust_info"], load_time),
-        "crm_prd_info": clean_products(raw["crm_prd_info"], load_time),
-        "crm_sales_details": clean_sales(raw["crm_sales_details"], load_time),
-        "erp_cust_az12": clean_demographics(raw["erp_cust_az12"], as_of, load_time),
-        "erp_loc_a101": clean_locations(raw["erp_loc_a101"], load_time),
-        "erp_px_cat_g1v2": clean_categories(raw["erp_px_cat_g1v2"], load_time),
-    }
+    return {table: build() for table, build in silver_builds(raw, as_of, load_time).items()}

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.cleanse import month_start
 from starloom.operators.modeling import lookup
+from starloom.plans.orders import revenue_by_arrival
+from starloom.plans.silver import clean_sales
 from starloom.sources import landing as L
 from starloom.sources.tables import read_table
 
@@ -40,7 +43,7 @@ def file_inventory(lines: DataFrame) -> DataFrame:
         F.count("reason").alias("rejected"),
     )
     joined = lookup(per_file, counts, F.col("file_name"), F.col("_file"))
-    business = F.to_date(F.regexp_extract("file_name", BUSINESS_DATE_PATTERN, 1), "yyyyMMdd")
+    business = F.try_to_date(F.regexp_extract("file_name", BUSINESS_DATE_PATTERN, 1), "yyyyMMdd")
     return joined.select(
         "file_name", "feed", "deliveries", "first_received_at",
         business.alias("business_date"),
@@ -53,3 +56,33 @@ def file_inventory(lines: DataFrame) -> DataFrame:
 def landing_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inventory of delivered files."""
     return file_inventory(landing_lines(spark, tables_dir))
+
+
+# Files normally arrive the day after their business date.
+USUAL_DAYS = 1
+
+
+def late_files(inventory: DataFrame) -> DataFrame:
+    """Per feed and business month: all files, and the late, redelivered and refused ones, with their data lines."""
+    groups = {
+        "late": F.coalesce(F.col("days_late") > USUAL_DAYS, F.lit(False)),
+        "redelivered": F.col("deliveries") > 1,
+        # Only a refused file has more rejected lines than are allowed.
+        "refused": F.col("rejected") > L.MAX_ERRORS,
+    }
+    counts = [F.count(F.lit(1)).alias("files"), F.sum("data_lines").cast("long").alias("data_lines")]
+    for name, chosen in groups.items():
+        counts.append(F.count_if(chosen).alias(f"{name}_files"))
+        counts.append(F.sum(F.when(chosen, F.col("data_lines")).otherwise(0)).cast("long").alias(f"{name}_lines"))
+    return inventory.groupBy("feed", month_start("business_date").alias("business_month")).agg(*counts)
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many files came late, came again or were refused, per feed and business month."""
+    return late_files(landing_file_inventory(spark, tables_dir))
+
+
+def revenue_by_arrival_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each order month's revenue grew as later sales files arrived."""
+    lines = landing_lines(spark, tables_dir).where(F.col("feed") == "crm_sales")
+    return revenue_by_arrival(clean_sales(L.typed_rows(L.classify_lines(lines), "crm_sales", origin=("received_at",)), keep=("received_at",)))

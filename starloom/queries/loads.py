@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans import loads as LD
 from starloom.plans import silver as S
+from starloom.plans.orders import product_history as product_versions
 from starloom.session import warehouse_root
 from starloom.sources.schemas import RAW_TABLES
 from starloom.sources.tables import read_raw, read_table
@@ -123,3 +124,9 @@ def layer_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = spark.createDataFrame(rows, "layer string, namespace string, table_name string, columns int")
     counts = LD.table_counts(spark, wh, created)
     return listing.join(counts, ["layer", "table_name"], "left")
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every product version with its validity range as a star-layer table."""
+    versions = S.clean_products(read_table(spark, tables_dir, "crm_prd_info"))
+    return job_warehouse(spark, "product_history").publish("gold", "product_history", product_versions(versions))

@@ -13,6 +13,7 @@ from starloom.operators.modeling import current_rows
 from starloom.operators.profile import null_profile
 from starloom.plans import gold as G
 from starloom.plans import silver as S
+from starloom.plans.tracing import trace_keys
 from starloom.queries import star
 from starloom.sources.schemas import RAW_TABLES
 from starloom.sources.tables import read_raw, read_table
@@ -102,13 +103,11 @@ def dq_current_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dq_unresolved_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Natural keys of order lines that find no dimension row, with the fact rows they orphan."""
     rows = star.fact_with_lines(spark, tables_dir)
-    product = rows.where(F.col("product_key").isNull()).groupBy(
-        F.col("sls_prd_key").alias("natural_key")
-    ).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("product").alias("side"), "natural_key", "lines")
-    customer = rows.where(F.col("customer_key").isNull()).groupBy(
-        F.col("sls_cust_id").cast("string").alias("natural_key")
-    ).agg(F.count(F.lit(1)).alias("lines")).select(F.lit("customer").alias("side"), "natural_key", "lines")
-    return product.unionByName(customer)
+    missing = F.array(
+        F.when(F.col("product_key").isNull(), F.struct(F.lit("product").alias("side"), F.col("sls_prd_key").alias("natural_key"))),
+        F.when(F.col("customer_key").isNull(), F.struct(F.lit("customer").alias("side"), F.col("sls_cust_id").cast("string").alias("natural_key"))),
+    )
+    return rows.select(F.inline(F.array_compact(missing))).groupBy("side", "natural_key").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def dq_missing_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,3 +201,20 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]
     return reduce(DataFrame.unionByName, parts)
 
+
+def dq_stray_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw text values that start or end with white space, in all raw tables."""
+    raw = read_raw(spark, tables_dir)
+    return reduce(DataFrame.unionByName, [Q.stray_spaces(raw[t], t) for t in RAW_TABLES])
+
+
+# Keys shown unless the caller names others.
+CHOSEN_CUSTOMERS = (11003, 11190, 29466)
+CHOSEN_PRODUCTS = ("AP-JA-PM-00000-48", "GR-MI-RK-00001-62")
+
+
+def trace_chosen_keys(
+    spark: SparkSession, tables_dir: str, customers: tuple[int, ...] = CHOSEN_CUSTOMERS, products: tuple[str, ...] = CHOSEN_PRODUCTS
+) -> DataFrame:
+    """Every raw row about chosen customers and products in all feeds, one row per chosen key and raw row."""
+    return trace_keys(read_raw(spark, tables_dir), customers, products)

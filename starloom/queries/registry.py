@@ -75,6 +75,16 @@ JOBS = {
     "refresh_restart": loads.refresh_restart,
     "silver_dry_run": loads.silver_dry_run,
     "layer_setup": loads.layer_setup,
+    "order_header": reports.order_header,
+    "customer_changes": reports.customer_changes,
+    "customer_golden_record": reports.customer_golden_record,
+    "customer_rfm_scores": reports.customer_rfm_scores,
+    "customer_cohort_retention": reports.customer_cohort_retention,
+    "product_history": loads.product_history,
+    "late_file_report": landing.late_file_report,
+    "revenue_by_arrival_month": landing.revenue_by_arrival_month,
+    "dq_stray_spaces": quality.dq_stray_spaces,
+    "trace_chosen_keys": quality.trace_chosen_keys,
     "customer_upsert": streams.customer_upsert,
     "sales_margin_by_category_month": reports.sales_margin_by_category_month,
 }

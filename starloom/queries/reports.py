@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.profile import distinct_profile
+from starloom.plans import customers as C
+from starloom.plans import orders as O
 from starloom.plans import reports as R
 from starloom.queries import star
 from starloom.sources.schemas import RAW_TABLES
@@ -70,3 +72,30 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products holding at least one percent of all order lines."""
     return R.heavy_products(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def order_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per sales order with its dates, totals and customer, and flags for contradicting lines."""
+    return O.order_headers(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def customer_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of key, name, marital status or gender between successive raw records of a customer."""
+    return C.customer_changes(read_table(spark, tables_dir, "crm_cust_info"))
+
+
+def customer_golden_record(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly one record per customer, merged from CRM, demographics and location."""
+    return C.golden_records(
+        star.silver_customers(spark, tables_dir), star.silver_demographics(spark, tables_dir), star.silver_locations(spark, tables_dir)
+    )
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buying customer scored from 1 to 5 on recency, order frequency and revenue."""
+    return C.rfm_scores(star.silver_sales(spark, tables_dir), star.silver_customers(spark, tables_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return C.cohort_retention(star.silver_sales(spark, tables_dir), star.silver_customers(spark, tables_dir))

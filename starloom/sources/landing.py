@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.modeling import fits_broadcast, materialize
+from starloom.operators.modeling import materialize
 from starloom.sources.schemas import FEED_BY_NAME, FEEDS, MAX_FIELD_CHARS, Feed
 
 # A file with more rejected lines than this is refused whole.
@@ -74,8 +74,12 @@ def _value_ok(kind: str, v: Column) -> Column:
 
 
 def _convert(kind: str, v: Column) -> Column:
-    """Field text to its column value; call only on accepted lines."""
-    value = F.when(v != F.lit(""), v)
+    """Field text to its column value; NULL on lines with a ``reason``.
+
+    Such lines are filtered out anyway, but Spark may run a later filter on the
+    value first, which must not fail on their text.
+    """
+    value = F.when(F.col("reason").isNull() & (v != F.lit("")), v)
     if kind in ("int", "bigint"):
         return value.cast(kind)
     if kind == "date":
@@ -98,13 +102,11 @@ def _by_feed(per_feed: dict[str, Column], default: Column) -> Column:
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Only the lines of each file's earliest delivery.
 
-    The earliest arrival per file is a per-file aggregate (one row per file,
-    far fewer than lines); it is broadcast when its measured size allows.
+    The earliest arrival per file (one row per file, far fewer than lines) is
+    stored, so that Spark knows whether it is small enough to broadcast.
     """
     first = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    if fits_broadcast(first):
-        first = F.broadcast(first)
-    return lines.join(first, ["file_name", "received_at"], "left_semi")
+    return lines.join(materialize(first), ["file_name", "received_at"], "left_semi")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -165,22 +167,17 @@ def _any(cols: list[Column]) -> Column:
     return out
 
 
-def refuse_files(data: DataFrame, max_errors: int = MAX_ERRORS, pin: bool = False) -> DataFrame:
+def refuse_files(data: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
     """Add the final ``reason`` to split data lines (see :func:`split_lines`).
 
     Files with more than ``max_errors`` rejected lines are refused: their
-    otherwise accepted lines get ``file_refused``.  The refused files are a
-    per-file aggregate, broadcast when its measured size allows.  With
-    ``pin`` the refused files are materialised once, so that several outputs
-    read from the result do not each recount the errors of every file.
+    otherwise accepted lines get ``file_refused``.  The names of refused files
+    are stored, so that several outputs read from the result do not each
+    recount the errors of every file.
     """
     errors = data.groupBy("file_name").agg(F.count_if(F.col("line_reason").isNotNull()).alias("_errors"))
     refused = errors.where(F.col("_errors") > max_errors).select("file_name", F.lit(True).alias("_refused"))
-    if pin:
-        refused = materialize(refused)
-    if fits_broadcast(refused):
-        refused = F.broadcast(refused)
-    with_refusal = data.join(refused, "file_name", "left")
+    with_refusal = data.join(materialize(refused), "file_name", "left")
     reason = F.coalesce(F.col("line_reason"), F.when(F.col("_refused"), F.lit("file_refused")))
     return with_refusal.withColumn("reason", reason).drop("_refused")
 
@@ -190,8 +187,11 @@ def classify_lines(lines: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
 
     ``reason`` is NULL for a loaded line.  Files with more than ``max_errors``
     rejected lines are refused: their remaining lines get ``file_refused``.
+    The lines are parsed once and stored by feed, so that everything read
+    from the result reads only the parsed lines of its own feed.
     """
-    return refuse_files(split_lines(first_deliveries(lines)), max_errors)
+    parsed = split_lines(first_deliveries(lines)).drop("text")
+    return refuse_files(materialize(parsed, ["feed"]), max_errors)
 
 
 def rejects(classified: DataFrame) -> DataFrame:

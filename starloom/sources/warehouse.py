@@ -128,6 +128,12 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.name(layer, table))
         return int(obs.get["rows"])
 
+    def publish(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a named table beyond the layer's fixed ones, replacing it, and return the table."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)}")
+        df.write.mode("overwrite").option("path", self.path(layer, table)).saveAsTable(self.name(layer, table))
+        return self.table(layer, table)
+
     def empty(self, layer: str, table: str) -> None:
         """Replace a table with an empty one."""
         schema = self.schema(layer, table)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.modeling import fits_broadcast, latest_per_key, materialize
+from starloom.operators.modeling import latest_per_key, materialize
 from starloom.plans.silver import CUSTOMER_TIEBREAK, clean_customers, clean_sales
 from starloom.sources import landing as L
 from starloom.sources.schemas import BRONZE
@@ -85,10 +85,7 @@ def append_new_sales_files(spark: SparkSession, tables: SalesAppendTables, lines
     if _exists(spark, tables.ledger):
         ledger = spark.read.schema(LEDGER_SCHEMA).parquet(tables.ledger)
         last = ledger.agg(F.max("batch_id")).first()[0] or 0
-        taken = ledger.select("file_name")
-        if fits_broadcast(taken):
-            taken = F.broadcast(taken)
-        sales_lines = sales_lines.join(taken, "file_name", "left_anti")
+        sales_lines = sales_lines.join(ledger.select("file_name"), "file_name", "left_anti")
     else:
         last = 0
     batch_id = int(last) + 1

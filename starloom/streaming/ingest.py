@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.modeling import fits_broadcast
+from starloom.operators.modeling import materialize, temporary_tables
 from starloom.plans.silver import clean_sales
 from starloom.sources import landing as L
-from starloom.sources.schemas import FEEDS
+from starloom.sources.schemas import BRONZE, FEEDS
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -49,6 +49,14 @@ SALES_COLUMNS = [
     "sls_due_dt", "sls_sales", "sls_quantity", "sls_price",
 ]
 
+# Schemas of the stream's own tables, which may hold no file yet.
+LEDGER_SCHEMA = "file_name string, feed string, first_received_at timestamp_ntz, rows_loaded long, rows_rejected long, batch_id long"
+CLEAN_SALES_SCHEMA = (
+    "file_name string, line_no int, sls_ord_num string, sls_prd_key string, sls_cust_id long, "
+    "sls_order_dt date, sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int"
+)
+DAILY_SCHEMA = "order_date date, lines long, amount long, late_lines long"
+
 
 @dataclass
 class StreamTables:
@@ -93,13 +101,13 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _ledger_or_none(spark: SparkSession, tables: StreamTables) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = jvm.org.apache.hadoop.fs.Path(tables.ledger)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return None
-    return spark.read.parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(tables.ledger)
 
 
 def new_deliveries(lines: DataFrame, ledger: DataFrame | None, batch_id: int) -> DataFrame:
@@ -107,9 +115,7 @@ def new_deliveries(lines: DataFrame, ledger: DataFrame | None, batch_id: int) ->
     firsts = L.first_deliveries(lines)
     if ledger is None:
         return firsts
-    seen = ledger.where(F.col("batch_id") < batch_id).select("file_name").distinct()
-    if fits_broadcast(seen):
-        seen = F.broadcast(seen)
+    seen = ledger.where(F.col("batch_id") < batch_id).select("file_name")
     return firsts.join(seen, "file_name", "left_anti")
 
 
@@ -127,23 +133,21 @@ def daily_partials(sales: DataFrame) -> DataFrame:
 
 def process_batch(tables: StreamTables, batch: DataFrame, batch_id: int) -> None:
     """Load one micro-batch of landing lines (idempotent per ``batch_id``)."""
-    spark = batch.sparkSession
-    ledger = _read_or_none(spark, tables.ledger)
+    with temporary_tables(batch.sparkSession):
+        _load_batch(tables, batch, batch_id)
+
+
+def _load_batch(tables: StreamTables, batch: DataFrame, batch_id: int) -> None:
+    ledger = _ledger_or_none(batch.sparkSession, tables)
     fresh = new_deliveries(batch, ledger, batch_id)
 
-    # Parse once and store the parse (and the batch's file list), so the
-    # outputs below read the stored copy instead of re-parsing the batch, and
-    # the ledger write never reads the ledger it replaces.
-    staged_dir = tables.path(os.path.join("_staged", f"batch={batch_id}"))
-    classified = L.classify_lines(fresh).select(
-        "feed", "file_name", "received_at", "line_no", "line", "fields", "reason"
-    )
-    classified.write.mode("overwrite").parquet(os.path.join(staged_dir, "lines"))
-    fresh.groupBy("file_name").agg(
+    # The parse and the batch's file list are stored, so that the outputs
+    # below don't parse again and the ledger write never reads the ledger it
+    # replaces.
+    staged = L.classify_lines(fresh)
+    files = materialize(fresh.groupBy("file_name").agg(
         F.min("feed").alias("feed"), F.min("received_at").alias("first_received_at")
-    ).write.mode("overwrite").parquet(os.path.join(staged_dir, "files"))
-    staged = spark.read.parquet(os.path.join(staged_dir, "lines"))
-    files = spark.read.parquet(os.path.join(staged_dir, "files"))
+    ))
 
     for feed in FEEDS:
         rows = L.typed_rows(staged, feed, origin=("file_name", "line_no"))
@@ -189,19 +193,19 @@ def start_ingest(
 
 def loaded_files(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """One row per loaded file name: feed, first arrival, rows loaded and rejected."""
-    return spark.read.parquet(tables.ledger).select(
+    return spark.read.schema(LEDGER_SCHEMA).parquet(tables.ledger).select(
         "file_name", "feed", "first_received_at", "rows_loaded", "rows_rejected"
     )
 
 
 def streamed_clean_sales(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Clean sales lines appended by the stream, with their file and line number."""
-    return spark.read.parquet(tables.clean_sales).select("file_name", "line_no", *SALES_COLUMNS)
+    return spark.read.schema(CLEAN_SALES_SCHEMA).parquet(tables.clean_sales).select("file_name", "line_no", *SALES_COLUMNS)
 
 
 def daily_sales(spark: SparkSession, tables: StreamTables) -> DataFrame:
     """Daily on-time totals and late lines over every batch so far."""
-    parts = spark.read.parquet(tables.daily_partials)
+    parts = spark.read.schema(DAILY_SCHEMA).parquet(tables.daily_partials)
     return parts.groupBy("order_date").agg(
         F.sum("lines").cast("long").alias("lines"),
         F.sum("amount").cast("long").alias("amount"),
@@ -211,6 +215,4 @@ def daily_sales(spark: SparkSession, tables: StreamTables) -> DataFrame:
 
 def streamed_raw(spark: SparkSession, tables: StreamTables, table: str) -> DataFrame:
     """A raw table as loaded by the stream (without load bookkeeping columns)."""
-    from starloom.sources.schemas import BRONZE
-
-    return spark.read.parquet(tables.raw(table)).select(*BRONZE[table].names)
+    return spark.read.schema(BRONZE[table]).parquet(tables.raw(table))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import os
 import random
 
 import pytest
@@ -11,8 +12,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.operators.intervals import overlapping_pairs
-from starloom.operators.modeling import latest_per_key, lookup, number_rows, with_next
+from starloom.operators.modeling import latest_per_key, lookup, materialize, number_rows, temporary_tables, with_next
 from starloom.operators.profile import distinct_profile, null_profile
+from starloom.queries import star
 
 
 def test_latest_per_key_keeps_whole_newest_row(spark):
@@ -58,7 +60,43 @@ def test_number_rows_is_gap_free_under_any_partitioning(spark):
         assert got == expected
 
 
-def test_lookup_salted_path_equals_plain_join(spark):
+@pytest.fixture
+def shuffled(spark):
+    """Joins by shuffle only, with partitions split as soon as one is a little larger than the others."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_fact_is_the_same_when_joined_by_shuffle(spark, small_dir, shuffled):
+    columns = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "product_key", "customer_key"]
+    by_shuffle = star.lookup_surrogate_keys(spark, small_dir).select(*columns)
+    assert "BroadcastHashJoin" not in by_shuffle._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(map(tuple, by_shuffle.collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64m")
+    assert rows == sorted(map(tuple, star.lookup_surrogate_keys(spark, small_dir).select(*columns).collect()), key=str)
+
+
+def test_temporary_tables_are_deleted(spark):
+    with temporary_tables(spark):
+        stored = materialize(spark.range(5))
+        assert stored.count() == 5
+        folder = stored.inputFiles()[0].removeprefix("file://").rsplit("/", 1)[0]
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
+
+
+def test_lookup_by_shuffle_equals_plain_join(spark, shuffled):
     rng = random.Random(11)
     left = spark.createDataFrame(
         [(i, 1 if i % 3 == 0 else rng.randint(1, 50)) for i in range(4000)] + [(9999, None)],
@@ -68,10 +106,11 @@ def test_lookup_salted_path_equals_plain_join(spark):
         [(k, f"v{k}") for k in range(1, 40)] + [(1, "v1-again"), (None, "nullkey")],
         "rk long, v string",
     )
-    # A broadcast limit of zero forces the shuffle path, where key 1 is hot.
-    salted = lookup(left, right, F.col("k"), F.col("rk"), broadcast_rows=0, salts=8)
+    # Key 1 holds a third of the left rows.
+    by_shuffle = lookup(left.repartition(8), right, F.col("k"), F.col("rk"))
     plain = left.join(right, left.k == right.rk, "left").select("line", "k", "rk", "v")
-    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert sorted(map(tuple, by_shuffle.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64m")
     broadcast = lookup(left, right, F.col("k"), F.col("rk"))
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.queries import quality, star
+from starloom.queries import landing, quality, star
 
 
 def _plan(df) -> str:
@@ -40,5 +40,18 @@ def test_dedupe_is_a_partial_aggregation(spark, mid_dir):
 
 def test_numbered_dimension_has_no_single_partition_exchange(spark, mid_dir):
     plan = _plan(star.dim_product(spark, mid_dir))
-    assert "SinglePartition" not in plan
-    assert "BroadcastHashJoin" in plan
+    # The stored rows get their numbers while they are read.
+    assert "Exchange" not in plan
+    assert "Join" not in plan
+
+
+def test_landing_lines_are_parsed_once(spark, mid_dir):
+    for job in (landing.csv_ingest, landing.csv_rejects):
+        plan = _plan(job(spark, mid_dir))
+        assert "landing_lines.parquet" not in plan
+        assert plan.count("FileScan parquet") <= 3
+
+
+def test_unresolved_keys_read_sales_once(spark, mid_dir):
+    plan = _plan(quality.dq_unresolved_keys(spark, mid_dir))
+    assert plan.count("crm_sales_details.parquet") == 1
