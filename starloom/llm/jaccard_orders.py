@@ -238,11 +238,10 @@ def _links(documents: DataFrame, groups: DataFrame, orders: TokenOrders) -> Data
     def compare(table: pa.Table) -> pa.Table:
         rows, sides = {}, {}
         for packed, size, key, left, right in zip(*(table.column(c).to_pylist() for c in ("packed", "size", "text_key", "left", "right")), strict=True):
-            text = pa.decompress(packed, size, "zstd", asbytes=True)
-            if key in rows or _fingerprint(text) == key:  # a repeated doc_id may bring other texts
-                rows[key] = text
-                old = sides.get(key, (False, False))
-                sides[key] = (old[0] or left, old[1] or right)
+            if key not in rows:
+                rows[key] = pa.decompress(packed, size, "zstd", asbytes=True)
+            old = sides.get(key, (False, False))
+            sides[key] = (old[0] or left, old[1] or right)
         keys = list(rows)
         links = []
         if len(keys) > 1:
@@ -254,17 +253,24 @@ def _links(documents: DataFrame, groups: DataFrame, orders: TokenOrders) -> Data
     wanted = _id_filter(groups)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()
         for batch in batches:
             cells = batch.column("doc_id").to_numpy() % _FILTER_BITS
             batch = batch.filter(pa.array((wanted[cells >> 3] >> (cells & 7)) & 1 == 1))
-            texts = [text or b"" for text in _texts(batch)]
+            rows = {}
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), _texts(batch), strict=True):
+                name = doc_id, _fingerprint(text or b"")
+                if name not in sent:
+                    sent.add(name)
+                    rows[name] = text or b""
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "size": pa.array(map(len, texts), pa.int64()),
-                "packed": pa.array([pa.compress(text, "zstd", asbytes=True) for text in texts], pa.binary())})
+                "doc_id": pa.array([n[0] for n in rows], pa.int64()), "text_key": pa.array([n[1] for n in rows], pa.int64()),
+                "size": pa.array(map(len, rows.values()), pa.int64()),
+                "packed": pa.array([pa.compress(text, "zstd", asbytes=True) for text in rows.values()], pa.binary())})
 
-    # Texts cross the network twice, so they travel packed.
-    texts = documents.where("doc_id is not null").mapInArrow(pack, "doc_id long, size long, packed binary")
-    rows = texts.join(groups, "doc_id").select("component", "part", "packed", "size", "text_key", "left", "right")
+    # Texts cross the network twice, so they travel packed.  A repeated doc_id may stand for several texts.
+    texts = documents.where("doc_id is not null").mapInArrow(pack, "doc_id long, text_key long, size long, packed binary")
+    rows = texts.join(groups, ["doc_id", "text_key"]).select("component", "part", "packed", "size", "text_key", "left", "right")
     return rows.groupBy("component", "part").applyInArrow(compare, "a long, b long")
 
 

@@ -63,6 +63,15 @@ def test_similar_groups_match_brute_force(spark, chunk):
     assert {n: (r["n_shingles"], r["component_id"]) for n, r in got.items()} == {n: (len(sets[n]), want[n]) for n in ids}
 
 
+@pytest.mark.parametrize("turned", [False, True])
+def test_texts_of_a_repeated_id_keep_their_own_links(spark, turned):
+    first, second = (" ".join(f"{name}{n}" for n in range(60)) for name in "ab")
+    rows = [(1, first), (1, second), (2, f"{first} end"), (3, f"{second} end")]
+    df = spark.createDataFrame(rows[::-1] if turned else rows, "doc_id long, text string").coalesce(1)
+    got = sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in jaccard_orders.similar_groups(stored(df, "test-documents")).collect())
+    assert got == [(1, 57, 1), (1, 57, 1), (2, 58, 1), (3, 58, 1)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}
