@@ -78,18 +78,37 @@ class LanguageModel:
         return F.pandas_udf(predictions, "lang string, score double, accepted boolean")(text)
 
 
-def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 10, least_share: float = 0.1) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means: unit centroids, and the rows' cosines to the nearest.
+def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spherical k-means: unit centroids, their shares of the rows, and the rows' cosines to the nearest.
 
-    Clusters with less than ``least_share`` of the rows go, since they may
-    hold texts labelled with a wrong language.
+    Starts at the rows that, one after the other, bring all rows nearest to a
+    start, so that a small group unlike the rest gets one too.
     """
-    centroids = vectors[np.linspace(0, len(vectors) - 1, min(clusters, len(vectors))).astype(int)]
+    near, reached, starts = vectors @ vectors.T, np.zeros(len(vectors), vectors.dtype), []
+    for _ in range(min(clusters, len(vectors))):
+        starts.append(int(np.argmax(np.maximum(near, reached[:, None]).sum(axis=0))))
+        reached = np.maximum(reached, near[:, starts[-1]])
+    centroids = vectors[starts]
     for _ in range(rounds):
         own = np.argmax(vectors @ centroids.T, axis=1)
-        sums = np.stack([vectors[own == k].sum(axis=0) for k in range(len(centroids)) if (own == k).mean() >= least_share])
+        sums = np.stack([vectors[own == k].sum(axis=0) for k in np.unique(own)])
         centroids = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centroids, (vectors @ centroids.T).max(axis=1)
+    cosines = vectors @ centroids.T
+    return centroids, np.bincount(np.argmax(cosines, axis=1), minlength=len(centroids)) / len(vectors), cosines.max(axis=1)
+
+
+def _rightly_labelled(languages: np.ndarray, centroids: np.ndarray, shares: np.ndarray, usual: np.ndarray, least_share: float = 0.1) -> np.ndarray:
+    """Which centroids (rows) to keep.
+
+    A small cluster goes if it is as near to another language as that one's
+    own texts (``usual``) and nearer than to its own, since its texts then
+    have a wrong label.  Being merely nearer is no reason: a second script
+    of a language resembles others that use the script.
+    """
+    cosines = np.where(shares >= least_share, centroids @ centroids.T, -1)
+    same = languages[:, None] == languages
+    own = np.where(same, cosines, -1).max(axis=1, initial=-1)
+    return (shares >= least_share) | ~(~same & (cosines >= usual) & (cosines > own[:, None])).any(axis=1)
 
 
 def fit_languages(
@@ -125,15 +144,20 @@ def fit_languages(
         for row, text in zip(rows, sorted(texts), strict=True):
             cells, values = _vector(_counts(text), idf)
             row[cells] = values
-        found, cosines = _cluster(rows, clusters) if texts else (rows, rows)
+        found, shares, cosines = _cluster(rows, clusters) if texts else (rows, np.empty(0), np.empty(0))
         lang = table.column("lang")[0].as_py()
         return pa.table({
             "lang": pa.array([lang] * len(found), pa.string()),
             "centroid": pa.array([c.astype(np.float32).tobytes() for c in found], pa.binary()),
-            "median": pa.array([float(np.median(cosines))] * len(found), pa.float64()),
+            "share": pa.array(shares, pa.float64()),
+            "median": pa.array([float(np.median(cosines)) for _ in found], pa.float64()),
+            "usual": pa.array([float(np.quantile(cosines, 0.1)) for _ in found], pa.float64()),
         })
 
-    rows = sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, median double").collect()
+    rows = sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, share double, median double, usual double").collect()
     rows.sort(key=lambda r: (r["lang"], r["centroid"]))
     matrix = np.array([np.frombuffer(r["centroid"], dtype=np.float32) for r in rows]).reshape(len(rows), 1 << BITS)
+    if rows:
+        kept = _rightly_labelled(*(np.array(x) for x in ([r["lang"] for r in rows], matrix, [r["share"] for r in rows], [r["usual"] for r in rows])))
+        rows, matrix = [r for r, k in zip(rows, kept, strict=True) if k], matrix[kept]
     return LanguageModel([r["lang"] for r in rows], np.ascontiguousarray(matrix.T), reject_below * np.array([r["median"] for r in rows]), idf)

@@ -195,6 +195,25 @@ def test_languages_on_held_out_texts(spark):
     assert languages.fit_languages(df.limit(0)).predict("text")[0] == "und"
 
 
+def made_up_language(seed, letters="abcdefghijklmnoprstuvz"):
+    """A function that gives made-up texts of a number of words, always from the same 150 words."""
+    rng = random.Random(seed)
+    syllables = ["".join(rng.choices(letters, k=rng.randint(2, 3))) for _ in range(25)]
+    words = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(150)]
+    return lambda count: " ".join(rng.choices(words, k=count))
+
+
+def test_a_rare_script_of_a_language_is_learnt_and_wrong_labels_are_not(spark):
+    other_script = "абвгдежзиклмнопрстуф"
+    first, rare, second = made_up_language(1), made_up_language(2, other_script), made_up_language(3, other_script)
+    texts = [(first(40), "aa") for _ in range(200)] + [(rare(40), "aa") for _ in range(12)]
+    texts += [(second(40), "aa") for _ in range(8)] + [(second(40), "bb") for _ in range(200)]  # eight made-up wrong labels
+    df = spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "doc_id long, text string, lang string")
+    model = languages.fit_languages(df)
+    for lang, speak in (("aa", first), ("aa", rare), ("bb", second)):
+        assert [model.predict(speak(40))[0] for _ in range(20)] == [lang] * 20
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     plain = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
