@@ -2,14 +2,14 @@
 
 A text becomes a unit vector of its character n-grams, weighted by TF-IDF.
 The training texts of each language are clustered, and a text gets the
-language of the centroid with the largest cosine.  A text whose cosine is far
-below those that the language's own texts reach is marked as rejected.
+language of the centroid with the largest cosine.  A text is marked as rejected
+if its cosine is below what the language's own texts of that length reach.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,6 +24,10 @@ SIZES = (1, 2, 3)
 BITS = 13
 #: Texts per language that the fit reads, about.
 SAMPLE_PER_LANGUAGE = 1500
+#: One text in so many sets limits instead of centroids, in languages with at least twice that number.
+_LIMIT_TEXTS = 5
+#: Limits are learnt for beginnings of so many words, since short texts reach smaller cosines.
+_BEGINNINGS = tuple(1 << k for k in range(10))
 UNDETERMINED = "und"
 
 
@@ -53,8 +57,9 @@ def _vector(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class LanguageModel:
     languages: list[str]
     centroids: np.ndarray  # one column per entry of languages
-    least: np.ndarray  # cosines under which a text is rejected
     idf: np.ndarray
+    #: Per language: rising logarithms of the number of distinct n-grams, and the cosines under which such texts are rejected.
+    limits: dict[str, tuple[np.ndarray, np.ndarray]]
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine to its nearest centroid (0 to 1), and whether the text is near enough."""
@@ -65,7 +70,8 @@ class LanguageModel:
         cosines = values @ self.centroids[cells]
         best = int(np.argmax(cosines))
         score = float(np.clip(cosines[best], 0, 1))
-        return self.languages[best], score, score >= self.least[best]
+        lang = self.languages[best]
+        return lang, score, lang not in self.limits or bool(score >= np.interp(np.log(len(cells)), *self.limits[lang]))
 
     def column(self, text: Column) -> Column:
         """The prediction as a struct column: lang, score, accepted."""
@@ -111,20 +117,64 @@ def _rightly_labelled(languages: np.ndarray, centroids: np.ndarray, shares: np.n
     return (shares >= least_share) | ~(~same & (cosines >= usual) & (cosines > own[:, None])).any(axis=1)
 
 
-def fit_languages(
-    documents: DataFrame, clusters: int = 4, sample_per_language: int = SAMPLE_PER_LANGUAGE, reject_below: float = 0.15
-) -> LanguageModel:
+def _limits(texts: DataFrame, model: LanguageModel) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Limits of cosines, from ``texts`` (lang, text) that the centroids were not learnt from.
+
+    The limit of a language is the cosine that 99 percent of its own texts
+    reach.  It is lowered half-way to the cosine under which 99 percent of
+    the texts of other languages stay, where that is smaller.  Texts nearer
+    to another language than to their own may have a wrong label and don't
+    count as own.  A language without such texts gets the middle limits of
+    the others.
+    """
+    names = np.array(model.languages)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                words = _letters(text).split()
+                for count in [c for c in _BEGINNINGS if c <= len(words)]:
+                    cells, values = _vector(_counts(f" {' '.join(words[:count])} "), model.idf)
+                    cosines = values @ model.centroids[cells]
+                    own = cosines[names == lang].max(initial=-1)
+                    others = np.where(names == lang, -1, cosines)
+                    nearest = int(np.argmax(others))
+                    size = float(np.log(len(cells)))
+                    if own >= others[nearest]:
+                        rows.append((lang, count, size, float(own), None))
+                    if names[nearest] != lang:
+                        rows.append((str(names[nearest]), count, size, None, float(others[nearest])))
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.float64(), pa.float64(), pa.float64()), strict=True)],
+                ["lang", "words", "size", "own", "other"])
+
+    found = texts.mapInArrow(measure, "lang string, words int, size double, own double, other double").groupBy("lang", "words").agg(
+        F.avg("size").alias("size"), F.percentile("own", 0.01).alias("low"), F.percentile("other", 0.99).alias("high")).where("low is not null")
+    out, by_words = {}, {}
+    for row in sorted(found.collect(), key=lambda r: r["words"]):
+        limit = row["low"] if row["high"] is None else min(row["low"], (row["low"] + row["high"]) / 2)
+        out.setdefault(row["lang"], []).append((row["size"], limit))
+        by_words.setdefault(row["words"], []).append((row["size"], limit))
+    middle = [tuple(np.median(pairs, axis=0)) for pairs in by_words.values()]
+    curves = {lang: np.array(out.get(lang, middle)).T for lang in model.languages} if middle else {}
+    return {lang: (np.maximum.accumulate(sizes), limits) for lang, (sizes, limits) in curves.items()}
+
+
+def fit_languages(documents: DataFrame, clusters: int = 4, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn the languages of ``documents`` (doc_id, text, lang) whose lang is not null.
 
     Reads about ``sample_per_language`` texts of each, chosen by a hash of
-    doc_id.  A text is rejected later if its cosine is under ``reject_below``
-    times the median that the nearest centroid's language reaches in
-    training.  Without training texts every text is undetermined.
+    doc_id.  A fifth of them sets the cosines under which texts are rejected
+    later.  Without training texts every text is undetermined.
     """
     known = documents.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("n") < F.lit(sample_per_language << 30)
-    sample = stored(known.join(sizes, "lang").where(share).select("lang", "text"), "languages")
+    for_limits = (F.col("n") >= 2 * _LIMIT_TEXTS) & (F.pmod(F.xxhash64("text", "doc_id"), F.lit(_LIMIT_TEXTS)) == 0)
+    both = stored(known.join(sizes, "lang").where(share).select("lang", "text", for_limits.alias("for_limits")), "languages")
+    sample = both.where("not for_limits")
 
     def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, texts = np.zeros(1 << BITS, dtype=np.int64), 0
@@ -150,14 +200,14 @@ def fit_languages(
             "lang": pa.array([lang] * len(found), pa.string()),
             "centroid": pa.array([c.astype(np.float32).tobytes() for c in found], pa.binary()),
             "share": pa.array(shares, pa.float64()),
-            "median": pa.array([float(np.median(cosines)) for _ in found], pa.float64()),
             "usual": pa.array([float(np.quantile(cosines, 0.1)) for _ in found], pa.float64()),
         })
 
-    rows = sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, share double, median double, usual double").collect()
+    rows = sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, share double, usual double").collect()
     rows.sort(key=lambda r: (r["lang"], r["centroid"]))
     matrix = np.array([np.frombuffer(r["centroid"], dtype=np.float32) for r in rows]).reshape(len(rows), 1 << BITS)
     if rows:
         kept = _rightly_labelled(*(np.array(x) for x in ([r["lang"] for r in rows], matrix, [r["share"] for r in rows], [r["usual"] for r in rows])))
         rows, matrix = [r for r, k in zip(rows, kept, strict=True) if k], matrix[kept]
-    return LanguageModel([r["lang"] for r in rows], np.ascontiguousarray(matrix.T), reject_below * np.array([r["median"] for r in rows]), idf)
+    model = LanguageModel([r["lang"] for r in rows], np.ascontiguousarray(matrix.T), idf, {})
+    return replace(model, limits=_limits(both.where("for_limits"), model)) if rows else model

@@ -214,6 +214,15 @@ def test_a_rare_script_of_a_language_is_learnt_and_wrong_labels_are_not(spark):
         assert [model.predict(speak(40))[0] for _ in range(20)] == [lang] * 20
 
 
+def test_texts_of_an_unlearnt_language_are_rejected(spark):
+    speak = {lang: made_up_language(seed, "aeinorst") for seed, lang in enumerate(["aa", "bb", "cc", "dd"])}
+    rows = [(n, speak[lang](10 + n % 90), lang) for n, lang in enumerate(["aa", "bb", "cc"] * 150)]
+    model = languages.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for lang, text in speak.items():
+        accepted = [model.predict(text(count))[2] for count in range(10, 210)]
+        assert np.mean(accepted) < 0.02 if lang == "dd" else np.mean(accepted) > 0.98
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     plain = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
