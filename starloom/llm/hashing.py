@@ -14,19 +14,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-#: A random value per byte, A-Z as a-z; and which bytes are white space.
-_CODES = mix(np.arange(1, 257, dtype=_U) * _U(0x9E3779B97F4A7C15))
+#: A random value per byte; the same with A-Z as a-z; and which bytes are white space.
+EXACT = mix(np.arange(1, 257, dtype=_U) * _U(0x9E3779B97F4A7C15))
+_CODES = EXACT.copy()
 _CODES[65:91] = _CODES[97:123]
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One hash per run of bytes (none of them empty), ignoring the case of A-Z."""
+def run_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """One hash per run of bytes (none of them empty), ignoring the case of A-Z unless ``codes`` is ``EXACT``."""
     if not len(starts):
         return np.empty(0, dtype=_U)
     offsets = np.cumsum(lengths) - lengths
     inner = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
-    letters = _CODES[data[inner + np.repeat(starts, lengths)]]
+    letters = codes[data[inner + np.repeat(starts, lengths)]]
     powers = np.full(lengths.max(), 0xD6E8FEB86659FD93, dtype=_U)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe_words, embedding_tiles, jaccard_orders, languages, length_buckets, license_scan, outliers, slots, toxicity, warc
+from starloom.llm import bpe_words, embedding_tiles, importance, jaccard_orders, languages, length_buckets, license_scan, outliers, slots, toxicity, warc
 from starloom.llm.storage import new_folder, stored
 
 SHARDS = 8
@@ -122,3 +122,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles have a Jaccard similarity of 0.85 or more."""
     return jaccard_orders.similar_groups(table(spark, folder, "documents"))
+
+
+def target_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
+    return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

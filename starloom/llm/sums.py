@@ -16,13 +16,14 @@ _SCHEMA = "slice int, task long, total binary"
 
 def sum_over_tasks(
     df: DataFrame, task_total: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int, dtype: type = np.int64,
-    finish: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    finish: Callable[[np.ndarray], np.ndarray] = np.asarray, add: Callable[[np.ndarray, np.ndarray], np.ndarray] = np.add,
 ) -> np.ndarray:
     """Add up one array of ``length`` numbers per task.
 
     ``task_total`` turns a task's batches into its array.  The arrays meet in
     a tree, 64 at a time, so that only the final sum reaches the driver,
-    where ``finish`` may turn its numbers into smaller ones.
+    where ``finish`` may turn its numbers into smaller ones.  ``add`` may
+    combine two arrays in another way that doesn't depend on their order.
     """
     size = -(-length // _SLICES)
 
@@ -34,20 +35,21 @@ def sum_over_tasks(
         return np.frombuffer(pa.decompress(data, size * np.dtype(dtype).itemsize, "zstd", asbytes=True), dtype=dtype)
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * _SLICES, dtype=dtype)
-        total[:length] = task_total(batches)
+        total = task_total(batches)
+        if length < size * _SLICES:
+            total = np.pad(total, (0, size * _SLICES - length))
         for part in range(_SLICES):
             yield pa.RecordBatch.from_pydict(row(part, TaskContext.get().partitionId(), total[part * size : (part + 1) * size]))
 
-    def add(key: tuple, table: pa.Table) -> pa.Table:
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
         total = np.zeros(size, dtype=dtype)
         for data in table.column("total").to_pylist():
-            total += unpack(data)
+            total = add(total, unpack(data))
         return pa.table(row(key[0].as_py(), key[1].as_py(), total))
 
     rows = df.mapInArrow(totals, _SCHEMA)
     for _ in range(3):
-        rows = rows.withColumn("task", F.expr("task div 64")).groupBy("slice", "task").applyInArrow(add, _SCHEMA)
+        rows = rows.withColumn("task", F.expr("task div 64")).groupBy("slice", "task").applyInArrow(merge, _SCHEMA)
     slices = {r["slice"]: finish(unpack(r["total"])) for r in rows.collect()}
     none = finish(np.zeros(size, dtype=dtype))
     return np.concatenate([slices.get(part, none) for part in range(_SLICES)])[:length]
