@@ -80,9 +80,8 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     ], np.int64)
 
 
-def bit_planes(values: np.ndarray) -> np.ndarray:
-    """Rows of packed bits: bit k of every number (none of them negative) in row k."""
-    width = int(values.max(initial=0)).bit_length()
+def bit_planes(values: np.ndarray, width: int) -> np.ndarray:
+    """Rows of packed bits: bit k of every number in row k."""
     bits = np.zeros((width, -(-len(values) // 64) * 64), bool)
     for k in range(width):
         bits[k, : len(values)] = values >> k & 1
@@ -90,18 +89,19 @@ def bit_planes(values: np.ndarray) -> np.ndarray:
 
 
 class GainPlanes:
-    """Gains as signed bit planes, which turn bucket counts into exact sums."""
+    """Gains as signed bit planes (two's complement), which turn bucket counts into exact sums."""
 
     def __init__(self, gains: np.ndarray) -> None:
-        self._signed = [(sign, bit_planes(np.maximum(sign * gains, 0))) for sign in (1, -1)]
+        width = int(np.abs(gains).max(initial=0)).bit_length() + 1
+        self._planes = bit_planes(gains, width)[:, None, :]
+        self._powers = 1 << np.arange(width)
+        self._powers[-1] *= -1
 
     def total(self, counts: np.ndarray) -> int:
         """Sum of count times gain over all buckets."""
-        planes, total = bit_planes(counts), 0
-        for sign, gains in self._signed:
-            common = np.bitwise_count(planes[:, None, :] & gains[None, :, :]).sum(axis=2, dtype=np.int64)
-            total += sign * int((1 << np.arange(len(planes))) @ common @ (1 << np.arange(len(gains))))
-        return total
+        planes = bit_planes(counts, int(counts.max(initial=0)).bit_length())
+        common = np.bitwise_count(self._planes & planes).sum(axis=2, dtype=np.int64)
+        return int(self._powers @ common @ (1 << np.arange(len(planes))))
 
 
 def resample(
