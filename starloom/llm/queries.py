@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe_words, embedding_tiles, importance, jaccard_orders, languages, length_buckets, license_scan, outliers, slots, toxicity, warc
+from starloom.llm import bpe_words, embedding_tiles, importance, jaccard_orders, languages, length_buckets, license_scan, outliers, repeated_windows, slots, toxicity, warc
 from starloom.llm.storage import new_folder, stored
 
 SHARDS = 8
@@ -124,6 +124,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_orders.similar_groups(table(spark, folder, "documents"))
 
 
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of earlier documents are removed, as a digest."""
+    return repeated_windows.remove_repeats(table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def target_samples(spark: SparkSession, folder: str) -> DataFrame:
     """A tenth of the documents, drawn by their likeness to the benchmark's texts."""
     return importance.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
