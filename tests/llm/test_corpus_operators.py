@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -246,3 +247,13 @@ def test_archives_round_trip(spark, tmp_path):
         assert (r["record_type"], r["refers_to"]) == (("revisit", 2) if page_id in (3, 4) else ("response", None))
         assert r["payload_bytes"] == len((html or "").encode())
         assert r["payload"] is None if page_id in (3, 4) else bytes(r["payload"]) == (html or "").encode()
+
+
+def test_word_numbers_do_not_depend_on_the_order_of_texts():
+    texts = [["a", " b", " b"], [], [" c", "a", " b"]]
+    def numbered(rows):
+        words, hashes, codes, checksum = bpe_words._distinct(pa.record_batch({"words": pa.array(rows, pa.list_(pa.string()))}))
+        return words.to_pylist(), hashes.tolist(), checksum
+    assert numbered(texts) == numbered(texts[::-1])
+    assert numbered(texts)[0][0] == b" b"
+    assert numbered(texts)[2] != numbered([["a", " b", " c"], [], [" c", "a", " b"]])[2]
