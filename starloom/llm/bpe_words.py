@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +66,19 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, count).T).view("<u4").ravel()
 
 
+def _pack_codes(codes: np.ndarray) -> bytes:
+    """Packed numbers that are mostly small: one byte for each, and the rest of those that need more."""
+    heads = np.minimum(codes, 255)
+    return b"".join((len(part := _pack(heads)).to_bytes(8, "little"), part, _pack(codes[heads == 255] - 255)))
+
+
+def _unpack_codes(data: bytes) -> np.ndarray:
+    middle = 8 + int.from_bytes(data[:8], "little")
+    codes = _unpack(data[8:middle]).astype(np.int64)
+    codes[codes == 255] += _unpack(data[middle:])
+    return codes
+
+
 def _slices(batch: pa.RecordBatch, lists: str, most: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into rows whose lists have ``most`` values together; a longer list has a slice of its own."""
     ends, start = np.r_[0, np.cumsum(batch.column(lists).value_lengths().fill_null(0).to_numpy())], 0
@@ -137,7 +150,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for block_id, block in _blocks(batches):
             words, hashes, codes, checksum = _distinct(block)
             sizes = np.diff(block.column("words").offsets.to_numpy())
-            yield _part(block_id, -1, checksum, _pack(codes), doc_ids=block.column("doc_id").to_pylist(), sizes=_pack(sizes))
+            yield _part(block_id, -1, checksum, _pack_codes(codes), doc_ids=block.column("doc_id").to_pylist(), sizes=_pack(sizes))
             own = (hashes % np.uint64(ranges)).astype(np.int64)
             order = np.argsort(own, kind="stable")
             cuts = np.searchsorted(own[order], np.arange(ranges + 1))
@@ -169,7 +182,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def assemble(table: pa.Table) -> pa.Table:
         place, *words = sorted(table.to_pylist(), key=lambda r: r["part"])
-        codes, flat = _unpack(place["data"]).astype(np.int64), [np.empty(0, np.int32)]
+        codes, flat = _unpack_codes(place["data"]), [np.empty(0, np.int32)]
         starts, lengths, n, found = *np.zeros((2, int(codes.max(initial=-1)) + 1), np.int64), 0, 0
         if place["part"] != -1 or len({row["checksum"] for row in [place, *words]}) > 1:
             raise ValueError("a repeated task saw other texts than before; store the table first")
@@ -194,11 +207,15 @@ def encode(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return dealt.mapInArrow(encoded, _PARTS).groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>")
 
 
-def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+def decode(
+    encoded: DataFrame, ranks: dict[bytes, int], then: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None, schema: str | None = None
+) -> DataFrame:
     """Add ``decoded``, the bytes behind ``ids``, by a join with the table of token bytes in every task.
 
     The table has one entry per token of the vocabulary, whatever the data.
-    An id without an entry fails the job; null ids give null.
+    An id without an entry fails the job; null ids give null.  ``then`` may
+    turn the decoded rows into others, of another ``schema``, before they
+    leave the task.
     """
     lengths = np.full(max(ranks.values(), default=-1) + 1, -1, np.int64)
     for token, rank in ranks.items():
@@ -209,7 +226,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(letters, np.uint8)
         for batch in batches:
-            for rows in _slices(batch, "ids", BLOCK_WORDS):
+            for rows in _slices(batch, "ids", 4 * _STEP):
                 lists = rows.column("ids")
                 ids = lists.flatten().to_numpy(zero_copy_only=False)
                 if len(ids) and (ids.min() < 0 or ids.max() >= len(lengths) or (lengths[ids] < 0).any()):
@@ -218,10 +235,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 ends = np.r_[0, np.cumsum(lengths[ids])][np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]]
                 decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
                 decoded = pc.if_else(lists.is_valid(), decoded, pa.scalar(None, pa.large_binary())).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows.columns, decoded], [*rows.schema.names, "decoded"])
+                rows = pa.RecordBatch.from_arrays([*rows.columns, decoded], [*rows.schema.names, "decoded"])
+                yield then(rows) if then else rows
 
     columns = ", ".join(f"`{n}` {t}" for n, t in encoded.dtypes)
-    return encoded.mapInArrow(join, f"{columns}, decoded binary")
+    return encoded.mapInArrow(join, schema or f"{columns}, decoded binary")
 
 
 def token_counts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

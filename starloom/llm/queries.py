@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,18 +58,17 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = _ranks()
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [i.values.to_numpy().astype("<u4").tobytes() for i in batch.column("ids")]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
-                "ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
-                "decoded_sha256": pa.array([hashlib.sha256(d).hexdigest() for d in batch.column("decoded").to_pylist()]),
-            })
-
-    decoded = bpe_words.decode(bpe_words.encode(table(spark, folder, "documents"), ranks), ranks)
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(rows: pa.RecordBatch) -> pa.RecordBatch:
+        ids = [i.values.to_numpy().astype("<u4").tobytes() for i in rows.column("ids")]
+        return pa.RecordBatch.from_pydict({
+            "doc_id": rows.column("doc_id"),
+            "n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64()),
+            "ids_sha256": pa.array([hashlib.sha256(i).hexdigest() for i in ids], pa.string()),
+            "decoded_sha256": pa.array([hashlib.sha256(d.as_buffer()).hexdigest() for d in rows.column("decoded")], pa.string()),
+        })
+
+    encoded = bpe_words.encode(table(spark, folder, "documents"), ranks)
+    return bpe_words.decode(encoded, ranks, digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
