@@ -52,6 +52,22 @@ def by_country_year(fact: DataFrame) -> DataFrame:
     )
 
 
+def revenue_cube(fact: DataFrame) -> DataFrame:
+    """Lines, distinct customers and revenue for every choice of country, category and order year.
+
+    ``fact`` holds fact columns plus ``country``, ``category_name`` and
+    ``customer_id``.  Lines are first summed per customer, so that the eight
+    levels multiply those sums and not the lines.
+    """
+    levels = {"by_country": "country", "by_category": "category_name", "by_year": "order_year"}
+    sums = fact.groupBy("country", "category_name", F.year("order_date").alias("order_year"), "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), total("sale_amt").alias("revenue"))
+    cube = sums.cube(*levels.values()).agg(
+        *((F.grouping(c) == 0).alias(name) for name, c in levels.items()),
+        F.sum("lines").alias("lines"), F.count_distinct("customer_id").alias("customers"), F.sum("revenue").alias("revenue"))
+    return cube.select(*levels, *levels.values(), "lines", "customers", "revenue")
+
+
 def top_products(fact: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue in each category.
 

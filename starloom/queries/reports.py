@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.profile import distinct_profile
+from starloom.plans import baskets
 from starloom.plans import customers as C
+from starloom.plans import gold as G
 from starloom.plans import orders as O
 from starloom.plans import reports as R
 from starloom.queries import star
@@ -99,3 +101,16 @@ def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many customers of each first-order month order again in later months."""
     return C.cohort_retention(star.silver_sales(spark, tables_dir), star.silver_customers(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than chance."""
+    return baskets.bought_together(read_table(spark, tables_dir, "crm_sales_details"))
+
+
+def revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue by customer country, product category and order year, with every subtotal and the grand total."""
+    resolved = G.resolve_keys(
+        star.silver_sales(spark, tables_dir), star.dim_product(spark, tables_dir), star.dim_customers(spark, tables_dir),
+        product_columns=("category_name",), customer_columns=("country", "customer_id"))
+    return R.revenue_cube(G.fact_columns(resolved, "category_name", "country", "customer_id"))

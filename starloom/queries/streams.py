@@ -6,7 +6,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.plans.star_increments import GrowingStar
 from starloom.session import warehouse_root
 from starloom.sources import landing as L
 from starloom.sources.tables import read_table
@@ -25,3 +27,17 @@ def customer_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivered = L.typed_rows(L.classify_lines(lines), "crm_cust")
     upsert_customers(spark, state, delivered)
     return clean_customer_table(spark, state)
+
+
+def incremental_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact with keys that stay the same while files keep arriving.
+
+    A first refresh catches up with all months but the newest, a second one
+    takes the newest month's files.
+    """
+    star = GrowingStar(spark, os.path.join(warehouse_root(spark), "starloom_incremental_star", uuid.uuid4().hex))
+    lines = read_table(spark, tables_dir, "landing_lines")
+    newest = lines.agg(F.date_trunc("month", F.max("received_at")).cast("timestamp_ntz")).first()[0]
+    star.refresh(lines.where(F.col("received_at") < F.lit(newest)))
+    star.refresh(lines)
+    return star.fact()
