@@ -64,3 +64,45 @@ def revenue_by_arrival(sales: DataFrame) -> DataFrame:
         "order_month", "arrival_month", "lines", "amount", "lines_to_date", "amount_to_date",
         F.when(F.col("final") != 0, F.col("amount_to_date") / F.col("final")).alias("share_known"),
     )
+
+
+def costs_as_known(versions: DataFrame) -> DataFrame:
+    """Which cost held when, as each day's knowledge had it.
+
+    ``versions`` holds delivered product rows with ``file_name``, ``line_no``
+    and ``received_at``.  A version holds until the next one of its key
+    starts, and which one is next changes as rows arrive.  So a row appears
+    once for every run of days on which its range stayed the same: valid from
+    and to, known from and to, open ends null.  Rows without key or start
+    don't count.  A product's versions meet in one array; there are few.
+    """
+    never = F.lit("9999-12-31").cast("date")
+    row = F.struct(
+        F.col("prd_start_dt").alias("start"), F.col("prd_id").isNull().alias("no_id"), "prd_id", "file_name", "line_no",
+        F.coalesce("prd_cost", F.lit(0)).cast("int").alias("cost"), F.col("received_at").cast("date").alias("known"))
+    keys = versions.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull()).groupBy(F.col("prd_key").alias("product_key")).agg(
+        F.sort_array(F.collect_list(row)).alias("versions"))
+    each = keys.select("*", F.posexplode("versions").alias("place", "own"))
+
+    # From a row's neighbour outwards: each later version ends the row's range on the days before any nearer one was known.
+    def further(seen: Column, later: Column) -> Column:
+        run = F.struct(F.date_sub(later["start"].cast("date"), 1).alias("valid_to"), F.greatest(later["known"], seen["own"]).alias("known_from"), seen["until"].alias("until"))
+        shows = (later["known"] < seen["until"]) & (seen["own"] < seen["until"])
+        return F.struct(
+            seen["own"].alias("own"), F.least(seen["until"], later["known"]).alias("until"),
+            F.when(shows, F.concat(seen["runs"], F.array(run))).otherwise(seen["runs"]).alias("runs"))
+
+    def all_runs(seen: Column) -> Column:
+        last = F.struct(F.lit(None).cast("date").alias("valid_to"), seen["own"].alias("known_from"), seen["until"].alias("until"))
+        return F.when(seen["own"] < seen["until"], F.concat(seen["runs"], F.array(last))).otherwise(seen["runs"])
+
+    nothing = F.array().cast("array<struct<valid_to:date,known_from:date,until:date>>")
+    start = F.struct(F.col("own.known").alias("own"), never.alias("until"), nothing.alias("runs"))
+    later = F.slice("versions", F.col("place") + 2, F.size("versions"))
+    runs = each.select("product_key", "own", F.explode(F.aggregate(later, start, further, all_runs)).alias("run"))
+    valid_from = F.col("own.start").cast("date")
+    # Versions that start on one day end the range alike, so their days are one run.
+    merged = runs.groupBy("own.file_name", "own.line_no", "product_key", "own.cost", valid_from.alias("valid_from"), "run.valid_to").agg(
+        F.min("run.known_from").alias("known_from"), F.max("run.until").alias("until"))
+    return merged.where("valid_to IS NULL OR valid_to >= valid_from").select(
+        "file_name", "line_no", "product_key", "cost", "valid_from", "valid_to", "known_from", F.when(F.col("until") < never, F.date_sub("until", 1)).alias("known_to"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import month_start
 from starloom.operators.modeling import lookup
-from starloom.plans.orders import revenue_by_arrival
+from starloom.plans.orders import costs_as_known, revenue_by_arrival
 from starloom.plans.silver import clean_sales
 from starloom.sources import landing as L
 from starloom.sources.tables import read_table
@@ -86,3 +86,9 @@ def revenue_by_arrival_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each order month's revenue grew as later sales files arrived."""
     lines = landing_lines(spark, tables_dir).where(F.col("feed") == "crm_sales")
     return revenue_by_arrival(clean_sales(L.typed_rows(L.classify_lines(lines), "crm_sales", origin=("received_at",)), keep=("received_at",)))
+
+
+def product_cost_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which cost the delivered product files gave for any day, as known on any other day."""
+    lines = landing_lines(spark, tables_dir).where(F.col("feed") == "crm_prd")
+    return costs_as_known(L.typed_rows(L.classify_lines(lines), "crm_prd", origin=("file_name", "line_no", "received_at")))

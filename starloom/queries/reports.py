@@ -5,7 +5,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.cleanse import fold
+from starloom.operators.matching import same_people
 from starloom.operators.profile import distinct_profile
 from starloom.plans import baskets
 from starloom.plans import customers as C
@@ -114,3 +117,16 @@ def revenue_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         star.silver_sales(spark, tables_dir), star.dim_product(spark, tables_dir), star.dim_customers(spark, tables_dir),
         product_columns=("category_name",), customer_columns=("country", "customer_id"))
     return R.revenue_cube(G.fact_columns(resolved, "category_name", "country", "customer_id"))
+
+
+def customers_with_birthdates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean customers' ids and names with the birthdate of their golden record."""
+    dates = customer_golden_record(spark, tables_dir).select("customer_number", "birthdate")
+    names = star.silver_customers(spark, tables_dir).select(
+        "cst_id", F.col("cst_firstname").alias("first_name"), F.col("cst_lastname").alias("last_name"), fold("cst_key").alias("customer_number"))
+    return names.join(dates, "customer_number", "left").drop("customer_number")
+
+
+def customer_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers registered under several ids, found by birthdate and similar names."""
+    return same_people(customers_with_birthdates(spark, tables_dir))
