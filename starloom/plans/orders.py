@@ -106,3 +106,30 @@ def costs_as_known(versions: DataFrame) -> DataFrame:
         F.min("run.known_from").alias("known_from"), F.max("run.until").alias("until"))
     return merged.where("valid_to IS NULL OR valid_to >= valid_from").select(
         "file_name", "line_no", "product_key", "cost", "valid_from", "valid_to", "known_from", F.when(F.col("until") < never, F.date_sub("until", 1)).alias("known_to"))
+
+
+def shipping_backlog(sales: DataFrame) -> DataFrame:
+    """Lines waiting for shipment on every day, their amount, and how many were overdue.
+
+    ``sales`` holds clean lines.  A line waits from its order date to the day
+    before its ship date.  It adds to the totals of its first day and takes
+    off those of the day it ships; the running totals see one row per day.
+    """
+    waiting = sales.where(F.col("sls_order_dt") < F.col("sls_ship_dt"))
+    amount, overdue_from = F.coalesce("sls_sales", F.lit(0)).cast("long"), F.greatest(F.col("sls_order_dt"), F.date_add("sls_due_dt", 1))
+    overdue = F.col("sls_due_dt").isNotNull() & (overdue_from < F.col("sls_ship_dt"))
+
+    def step(day: Column, lines: int, worth: Column, late: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(lines).alias("open_lines"), worth.alias("open_amount"), F.lit(late).alias("overdue_lines"))
+
+    zero = F.lit(0).cast("long")
+    steps = F.array(
+        step(F.col("sls_order_dt"), 1, amount, 0), step(F.col("sls_ship_dt"), -1, -amount, 0),
+        step(F.when(overdue, overdue_from), 0, zero, 1), step(F.when(overdue, F.col("sls_ship_dt")), 0, zero, -1))
+    totals = ["open_lines", "open_amount", "overdue_lines"]
+    changes = waiting.select(F.explode(steps).alias("s")).select("s.*").where("day IS NOT NULL").groupBy("day").agg(*(F.sum(c).alias(c) for c in totals))
+    # The last change is the day on which nothing waits any more.
+    days = changes.agg(F.min("day").alias("first"), F.date_sub(F.max("day"), 1).alias("last")).where("first IS NOT NULL").select(
+        F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.join(changes, "day", "left").select("day", *(F.coalesce(F.sum(c).over(so_far), zero).cast("long").alias(c) for c in totals))

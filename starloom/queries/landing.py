@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import month_start
-from starloom.operators.modeling import lookup
+from starloom.operators.modeling import lookup, materialize
 from starloom.plans.orders import costs_as_known, revenue_by_arrival
+from starloom.plans.period_profiles import file_summaries, trailing_profiles
 from starloom.plans.silver import clean_sales
 from starloom.sources import landing as L
 from starloom.sources.tables import read_table
@@ -31,6 +32,11 @@ def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.rejects(L.classify_lines(landing_lines(spark, tables_dir)))
 
 
+def business_date() -> Column:
+    """The date in a file's name, null if it isn't one."""
+    return F.try_to_date(F.regexp_extract("file_name", BUSINESS_DATE_PATTERN, 1), "yyyyMMdd")
+
+
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Per file: deliveries, first arrival, business date, lateness, data lines, rejects."""
     per_file = lines.groupBy("file_name").agg(
@@ -43,7 +49,7 @@ def file_inventory(lines: DataFrame) -> DataFrame:
         F.count("reason").alias("rejected"),
     )
     joined = lookup(per_file, counts, F.col("file_name"), F.col("_file"))
-    business = F.try_to_date(F.regexp_extract("file_name", BUSINESS_DATE_PATTERN, 1), "yyyyMMdd")
+    business = business_date()
     return joined.select(
         "file_name", "feed", "deliveries", "first_received_at",
         business.alias("business_date"),
@@ -92,3 +98,9 @@ def product_cost_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which cost the delivered product files gave for any day, as known on any other day."""
     lines = landing_lines(spark, tables_dir).where(F.col("feed") == "crm_prd")
     return costs_as_known(L.typed_rows(L.classify_lines(lines), "crm_prd", origin=("file_name", "line_no", "received_at")))
+
+
+def profile_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales files of the twelve months up to every month, profiled from one stored summary per file."""
+    lines = clean_sales(csv_ingest(spark, tables_dir), keep=("file_name",))
+    return trailing_profiles(materialize(file_summaries(lines, business_date())))

@@ -8,15 +8,18 @@ overwrite each other's tables.  Running a job twice replaces its tables.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.plans import load_diff as DIFF
 from starloom.plans import loads as LD
 from starloom.plans import silver as S
 from starloom.plans.orders import product_history as product_versions
 from starloom.session import warehouse_root
-from starloom.sources.schemas import RAW_TABLES
+from starloom.sources import landing as L
+from starloom.sources.schemas import FEEDS, RAW_TABLES
 from starloom.sources.tables import read_raw, read_table
 from starloom.sources.warehouse import LAYERS, Warehouse
 
@@ -130,3 +133,23 @@ def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every product version with its validity range as a star-layer table."""
     versions = S.clean_products(read_table(spark, tables_dir, "crm_prd_info"))
     return job_warehouse(spark, "product_history").publish("gold", "product_history", product_versions(versions))
+
+
+# The columns by which records of the clean tables are compared.
+RECORD_KEYS = {
+    "crm_cust_info": "cst_id", "crm_prd_info": "prd_id", "crm_sales_details": "sls_ord_num",
+    "erp_cust_az12": "cid", "erp_loc_a101": "cid", "erp_px_cat_g1v2": "id",
+}
+
+
+def load_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records that a refresh from the delivered files would add to, remove from or change in the clean tables.
+
+    Nothing is replaced: both loads are only hashed.
+    """
+    classified = L.classify_lines(read_table(spark, tables_dir, "landing_lines"))
+    old, new = (S.build_silver(raw, AS_OF) for raw in (read_raw(spark, tables_dir), {f.table: L.typed_rows(classified, f) for f in FEEDS}))
+    changes = [
+        DIFF.changed_records(*(DIFF.LoadDigest.of(load[name].drop("dwh_create_date"), key) for load in (old, new))).select(F.lit(name).alias("table_name"), "*")
+        for name, key in RECORD_KEYS.items()]
+    return reduce(DataFrame.unionByName, changes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starloom.queries import cleansing, landing, loads, quality, reports, star, streams
+from starloom.queries import cleansing, discovery, landing, loads, quality, reports, star, streams
 
 JOBS = {
     "trim_text": cleansing.trim_text,
@@ -86,5 +86,15 @@ JOBS = {
     "dq_stray_spaces": quality.dq_stray_spaces,
     "trace_chosen_keys": quality.trace_chosen_keys,
     "customer_upsert": streams.customer_upsert,
+    "incremental_star_refresh": streams.incremental_star_refresh,
+    "products_bought_together": reports.products_bought_together,
+    "customer_matches": reports.customer_matches,
+    "product_cost_as_known": landing.product_cost_as_known,
+    "key_discovery": discovery.key_discovery,
+    "inclusion_report": discovery.inclusion_report,
+    "load_diff": loads.load_diff,
+    "profile_any_period": landing.profile_any_period,
+    "revenue_totals": reports.revenue_totals,
+    "shipping_backlog": reports.shipping_backlog,
     "sales_margin_by_category_month": reports.sales_margin_by_category_month,
 }

@@ -130,3 +130,8 @@ def customers_with_birthdates(spark: SparkSession, tables_dir: str) -> DataFrame
 def customer_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers registered under several ids, found by birthdate and similar names."""
     return same_people(customers_with_birthdates(spark, tables_dir))
+
+
+def shipping_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines waiting for shipment on every day."""
+    return O.shipping_backlog(star.silver_sales(spark, tables_dir))
