@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.storage import stored
 from starloom.llm.sums import sum_over_tasks
 from starloom.operators.modeling import number_rows
 
@@ -142,7 +143,8 @@ def resample(
     # Documents that may be drawn come first, so that the number of a row is its rank.
     scored = weighed.select("*", score.cast("long").alias("score")).withColumn("eligible", (F.col("n_words") >= least_words) & F.col("score").isNotNull())
     order = [F.col("eligible").desc(), F.col("score").desc_nulls_last(), F.col("doc_id").asc_nulls_last()]
-    numbered = number_rows(scored, order, "place")
+    # Sorting looks at its input twice, so the weights are stored first.
+    numbered = number_rows(stored(scored, "scored"), order, "place")
     draws = numbered.agg(F.count_if(F.col("n_words") >= least_words)).first()[0] * percent // 100
     return numbered.select(
         "doc_id", "n_features", "weight", "score", F.when(F.col("eligible") & (F.col("place") <= draws), F.col("place")).alias("rank"))
