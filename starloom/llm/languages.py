@@ -170,8 +170,9 @@ def fit_languages(documents: DataFrame, clusters: int = 4, sample_per_language:
     later.  Without training texts every text is undetermined.
     """
     known = documents.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("n") < F.lit(sample_per_language << 30)
+    # Stored, so that Spark sees how small the counts are and sends them to the texts, not the texts to them.
+    sizes = stored(known.groupBy("lang").agg(F.count("*").alias("n")), "sizes")
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)).cast("double") * F.col("n") < float(sample_per_language << 30)
     for_limits = (F.col("n") >= 2 * _LIMIT_TEXTS) & (F.pmod(F.xxhash64("text", "doc_id"), F.lit(_LIMIT_TEXTS)) == 0)
     both = stored(known.join(sizes, "lang").where(share).select("lang", "text", for_limits.alias("for_limits")), "languages")
     sample = both.where("not for_limits")

@@ -110,7 +110,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     archive, and every task reads its own in order.
     """
     wanted = index.select("archive", "offset", "length").withColumn("stretch", F.floor(F.col("offset") / (8 * READ_BYTES)))
-    wanted = wanted.repartition("archive", "stretch").sortWithinPartitions("archive", "offset")
+    # Index rows are small whatever they fetch, so the number of tasks follows the bytes behind them.
+    tasks = (index.agg(F.sum("length")).first()[0] or 0) // (8 * READ_BYTES) + 1
+    wanted = wanted.repartition(tasks, "archive", "stretch").sortWithinPartitions("archive", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _file_system(folder)
