@@ -8,50 +8,53 @@ from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
 
-#: Lengths above this are grouped for the search, about 1 in 64 apart.
-EXACT_LENGTHS = 128
 #: Texts that one task numbers at once, about.
 ROWS_PER_TASK = 500_000
 
 
-def best_boundaries(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray, buckets: int) -> list[int]:
+def _with_one_more(best: np.ndarray, tops: np.ndarray, n: np.ndarray, t: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least padding of the first j lengths with one more bucket than ``best``, and where that last bucket starts.
+
+    The start never falls as j grows.  So the middle j are solved first, all
+    of one level together, and each limits the search of its neighbours.
+    """
+    size = len(n)
+    least, cut = np.zeros(size), np.zeros(size, np.int64)
+    step = 1 << (size - 1).bit_length()
+    while step := step // 2:
+        j = np.arange(step, size, 2 * step)
+        low = cut[j - step]
+        high = np.minimum(j, np.where(j + step < size, cut[np.minimum(j + step, size - 1)], size - 1))
+        widths = high - low + 1
+        first = np.cumsum(widths) - widths
+        i, upto = np.arange(widths.sum()) - np.repeat(first - low, widths), np.repeat(j, widths)
+        padding = best[i] + tops[upto] * (n[upto] - n[i]) - (t[upto] - t[i])
+        least[j] = np.minimum.reduceat(padding, first)
+        hits = np.flatnonzero(padding == np.repeat(least[j], widths))
+        cut[j] = i[hits[np.searchsorted(hits, first)]]
+    return least, cut
+
+
+def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """Upper bounds of the buckets that pad the least, by dynamic programming.
 
-    ``lengths`` are rising distinct lengths, each standing for ``counts``
-    texts with ``totals`` tokens.  Every text is padded to its bucket's bound.
+    ``lengths`` are rising distinct lengths of ``counts`` texts each.  Every
+    text is padded to its bucket's bound.
     """
     size = len(lengths)
-    n, t = np.r_[0, np.cumsum(counts)].astype(float), np.r_[0, np.cumsum(totals)].astype(float)
-    # cost[i, j]: padding if one bucket holds the lengths i to j - 1.
-    cost = np.full((size + 1, size + 1), np.inf)
-    for j in range(1, size + 1):
-        cost[:j, j] = lengths[j - 1] * (n[j] - n[:j]) - (t[j] - t[:j])
-    best, cuts = cost[0], []
+    n, t, tops = (np.r_[0, x].astype(float) for x in (np.cumsum(counts), np.cumsum(counts * lengths), lengths))
+    best, cuts = tops * n - t, []
     for _ in range(1, min(buckets, size)):
-        total = best[:, None] + cost
-        cuts.append(np.argmin(total, axis=0))
-        best = np.minimum(total[cuts[-1], np.arange(size + 1)], np.inf)
+        best, cut = _with_one_more(best, tops, n, t)
+        cuts.append(cut)
     bounds, j = [], size
-    for cut in [*reversed(cuts), None]:
-        bounds.append(int(lengths[j - 1]))
-        j = 0 if cut is None else int(cut[j])
-        if j == 0:
-            break
+    for cut in [*reversed(cuts), np.zeros(size + 1, np.int64)]:
+        if cut[j] < j:
+            bounds.append(int(lengths[j - 1]))
+        j = int(cut[j])
     return bounds[::-1]
 
 
-def length_histogram(texts: DataFrame) -> DataFrame:
-    """Per group of lengths: its largest, the number of texts and their tokens.
-
-    Groups are single lengths up to ``EXACT_LENGTHS`` and then a 64th of a
-    power of two wide, so that their number hardly grows with the data.
-    """
-    length = F.col("n_tokens")
-    width = F.greatest(F.lit(1.0), F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length, F.lit(1)))) - 6))
-    return texts.groupBy(F.when(length <= EXACT_LENGTHS, length).otherwise(EXACT_LENGTHS + F.ceil(length / width) * width).alias("step")).agg(
-        F.max(length).alias("length"), F.count("*").alias("texts"), F.sum(length).alias("tokens"))
-
-
 def pack(texts: DataFrame, buckets: int = 16, batch_tokens: int = 65_536) -> DataFrame:
     """Put texts into batches of at most ``batch_tokens`` padded tokens.
 
@@ -63,12 +66,12 @@ def pack(texts: DataFrame, buckets: int = 16, batch_tokens: int = 65_536) -> Dat
     """
     spark = texts.sparkSession
     texts = stored(texts.select("doc_id", F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens")), "lengths")
-    # One row per group of lengths, whatever the number of texts.
-    histogram = sorted(tuple(r)[1:] for r in length_histogram(texts).collect())
-    if not histogram:
+    # One row per distinct length, so no more than the longest text has tokens.
+    histogram = texts.groupBy("n_tokens").count().orderBy("n_tokens").toArrow()
+    if not len(histogram):
         return spark.createDataFrame([], "doc_id long, n_tokens long, bucket int, padded_length long, batch_id long, place int")
-    lengths, counts, tokens = map(np.array, zip(*histogram, strict=True))
-    bounds = best_boundaries(lengths, counts, tokens, buckets)
+    lengths, counts = (c.to_numpy() for c in histogram.columns)
+    bounds = best_boundaries(lengths, counts, buckets)
     bucket = F.lit(len(bounds) - 1)
     for k in reversed(range(len(bounds) - 1)):
         bucket = F.when(F.col("n_tokens") <= bounds[k], k).otherwise(bucket)

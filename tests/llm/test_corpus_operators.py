@@ -167,7 +167,22 @@ def test_bucket_bounds_are_best():
             return sum(c * (min(b for b in bounds if b >= x) - x) for x, c in zip(lengths, counts))
 
         best = min(padding([*some, lengths[-1]]) for some in itertools.combinations(lengths[:-1], 2))
-        assert padding(length_buckets.best_boundaries(lengths, counts, lengths * counts, 3)) == best
+        assert padding(length_buckets.best_boundaries(lengths, counts, 3)) == best
+
+
+def test_bucket_bounds_are_best_over_many_long_lengths():
+    rng = np.random.default_rng(3)
+    lengths, counts = np.sort(rng.choice(20_000, 400, replace=False)), rng.integers(1, 1000, 400)
+    best = [0] + [sum(int(c) * int(top - x) for x, c in zip(lengths[:j], counts)) for j, top in enumerate(lengths, 1)]
+    for _ in range(5):
+        # Padding of a last bucket grows from its top downwards.
+        more = [0]
+        for j in range(1, 401):
+            padding = np.r_[0, np.cumsum((counts[:j] * (lengths[j - 1] - lengths[:j]))[::-1])]
+            more.append(min(best[j - k] + int(padding[k]) for k in range(j + 1)))
+        best = more
+    bounds = np.array(length_buckets.best_boundaries(lengths, counts, 6))
+    assert (counts * (bounds[np.searchsorted(bounds, lengths)] - lengths)).sum() == best[-1]
 
 
 def test_batches_hold_every_text_once(spark):
