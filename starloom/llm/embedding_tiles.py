@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by an exact, tiled comparison along principal axes.
 
 Unit vectors are turned so that the directions of largest variance come
-first.  Cut along the first axis they form tiles, and tiles further apart
-than two similar vectors can be are never compared.  For the others the
-leading dimensions are multiplied first; what the rest can add is at most the
-product of the remaining norms, so nearly all pairs end there.
+first.  Cuts along the leading axes form cells, and a vector is compared only
+with cells that a similar one can lie in.  There the leading dimensions are
+multiplied first; what the rest can add is at most the product of the
+remaining norms, so nearly all pairs end there.
 """
 
 from __future__ import annotations
@@ -21,13 +21,16 @@ from starloom.llm.components import connected_components
 from starloom.llm.storage import stored
 from starloom.llm.sums import sum_over_tasks
 
-#: Vectors in a tile, about.
-TILE_ROWS = 4096
+#: Bytes of the vectors in a tile, about.  Larger tiles are sent to fewer others but take more memory.
+TILE_BYTES = 1 << 23
+#: Vectors that place the cuts, at most, and how many each cell has of them at least.
+CUT_SAMPLE, CUT_LEAST = 100_000, 16
 #: Dimensions that each step of a comparison adds.
 STEP = 16
 _ROWS_AT_ONCE = 256
 #: Rounding in a turned product; pairs closer to the threshold are computed from the given vectors.
 _DOUBT = 1e-9
+_LINKS = "key long, other long, links long"
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -71,33 +74,55 @@ def linked(left: np.ndarray, right: np.ndarray, threshold: float, turn: np.ndarr
             yield start + int(k), j[cuts[k] : cuts[k + 1]]
 
 
-def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Link all vectors whose cosine, in double precision, is ``threshold`` or more.
+def _leading(turned: np.ndarray) -> np.ndarray:
+    """The first turned dimensions and the norm of the rest; no further apart than the whole vectors."""
+    return np.c_[turned[:, :STEP], np.linalg.norm(turned[:, STEP:], axis=1)]
 
-    Needs ``vec_id`` and ``embedding``.  Returns one row per input row:
-    vec_id, n_links (other rows linked directly), component_id (smallest
-    vec_id reachable over links, itself included) and kept (whether that is
-    the row's own).  Vectors that are null or zero, hold null, NaN or
-    infinite components, or have another length than most link with nothing.
-    Equal vectors are compared once.
+
+class Cells:
+    """Space cut in two again and again, at the median of the axis that varies most."""
+
+    def __init__(self, sample: np.ndarray, cells: int) -> None:
+        self.cuts: list[tuple[int, int, float]] = []
+        held = [sample]
+        while len(held) < cells:
+            cell = max(range(len(held)), key=lambda k: len(held[k]))
+            points = held[cell]
+            if len(points) < 2 * CUT_LEAST:
+                break
+            axis = int(np.argmax(points.var(axis=0)))
+            cut = float(np.median(points[:, axis]))
+            above = points[:, axis] > cut
+            if not above.any():
+                break
+            self.cuts.append((cell, axis, cut))
+            held[cell] = points[~above]
+            held.append(points[above])
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The cell of every point."""
+        own = np.zeros(len(points), np.int32)
+        for new, (cell, axis, cut) in enumerate(self.cuts, 1):
+            own[(own == cell) & (points[:, axis] > cut)] = new
+        return own
+
+
+def reached(points: np.ndarray, own: int, low: np.ndarray, high: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point of cell ``own`` and a cell that holds something within ``reach`` of it, perhaps.
+
+    ``low`` and ``high`` are the least and largest coordinates in every cell.
     """
-    values = F.col("embedding").cast("array<double>")
-    sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(sound, values).alias("v"))
-    lengths = rows.where("v is not null").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    width = lengths["n"]
+    apart = np.maximum(0, np.maximum(low - high[own], low[own] - high))
+    near = np.flatnonzero((apart**2).sum(axis=1) <= reach**2)
+    away = np.zeros((len(points), len(near)))
+    for k, x in enumerate(points.T):
+        away += np.maximum(0, np.maximum(low[near, k] - x[:, None], x[:, None] - high[near, k])) ** 2
+    i, j = np.nonzero(away <= reach**2)
+    return i, near[j]
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = [None if v is None else np.array(v, np.float64).tobytes() for v in batch.column("v").to_pylist()]
-            keys = [None if d is None else int.from_bytes(hashlib.blake2b(d, digest_size=8).digest(), "little", signed=True) for d in data]
-            yield pa.RecordBatch.from_pydict({"vec_id": batch.column("vec_id"), "key": pa.array(keys, pa.int64()), "data": pa.array(data, pa.binary())})
 
-    usable = F.when(F.size("v") == width, F.col("v")).alias("v")
-    rows = stored(rows.select("vec_id", usable).mapInArrow(pack, "vec_id long, key long, data binary"), "vectors")
-    distinct = rows.where("key is not null").groupBy("key").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
+def _links(distinct: DataFrame, width: int, threshold: float, tile_bytes: int) -> DataFrame:
+    """Links among distinct vectors of one length: key, other (an edge that connects groups) or the number of links."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros((width, width))
@@ -108,34 +133,55 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_rows: i
 
     products = sum_over_tasks(distinct.select("data"), spread, width * width, np.float64)
     turn = np.linalg.eigh(products.reshape(width, width))[1][:, ::-1]
+    axes = min(STEP, width) + 1
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first = _unit(_matrix(batch.column("data"), width)) @ turn[:, 0]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first)], [*batch.schema.names, "first"])
+            points = _leading(_unit(_matrix(batch.column("data"), width)) @ turn)
+            yield pa.RecordBatch.from_pydict({"lead": pa.array(list(points), pa.list_(pa.float64()))})
+
+    count, tile_rows = distinct.count(), max(1, tile_bytes // (8 * width))
+    sample = np.empty((0, axes))
+    if count > tile_rows:
+        # Keys are hashes, so the lowest ones are a sample that every run repeats.
+        lowest = distinct.where(F.col("key") <= int(-(2**63) + min(1.0, CUT_SAMPLE / count) * (2**64 - 2**12)))
+        sample = np.array(lowest.select("data").mapInArrow(lead, "lead array<double>").toArrow().column("lead").to_pylist()).reshape(-1, axes)
+    cells = Cells(sample, -(-count // tile_rows))
 
-    placed = stored(distinct.mapInArrow(place, "key long, data binary, copies long, first double"), "placed")
-    tiles = placed.count() // tile_rows + 1
-    cuts = np.unique(placed.approxQuantile("first", [k / tiles for k in range(1, tiles)], 0.1 / tiles)) if tiles > 1 else np.empty(0)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _leading(_unit(_matrix(batch.column("data"), width)) @ turn)
+            columns = [*(batch.column(c) for c in ("key", "data", "copies")), pa.array(cells.of(points)), *(pa.array(x) for x in points.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "data", "copies", "cell", *(f"x{k}" for k in range(axes))])
+
+    points = [f"x{k}" for k in range(axes)]
+    placed = stored(distinct.mapInArrow(place, "key long, data binary, copies long, cell int, " + ", ".join(f"{x} double" for x in points)), "placed")
+    boxes = placed.groupBy("cell").agg(F.count("*"), *(F.min(x) for x in points), *(F.max(x).alias(f"to_{x}") for x in points)).orderBy("cell").collect()
+    numbers, sizes = np.array([b[0] for b in boxes]), np.array([b[1] for b in boxes])
+    low, high = np.array([b[2 : 2 + axes] for b in boxes]), np.array([b[2 + axes :] for b in boxes])
+    # A cell too full for one tile is dealt to several by key.
+    parts = -(-sizes // tile_rows)
+    first = np.cumsum(parts) - parts
     reach = np.sqrt(2 - 2 * threshold) + _DOUBT
-    # Tiles whose ranges come within reach of each other: from ``low`` to ``high``.
-    high = np.searchsorted(cuts, np.r_[cuts, np.inf] + reach, "right")
-    low = np.searchsorted(high, np.arange(len(cuts) + 1), "left")
-    schema = "a int, b int, `left` boolean, key long, data binary, copies long"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = np.searchsorted(cuts, batch.column("first").to_numpy(), "right")
-            times = high[own] - low[own] + 1
-            take = np.repeat(np.arange(len(own)), times)
-            other = np.arange(len(take)) - np.repeat(np.cumsum(times) - times, times) + low[own][take]
-            for start in range(0, len(take), 1 << 14):
-                part = slice(start, start + (1 << 14))
-                mine, theirs = own[take[part]], other[part]
-                sent = batch.take(pa.array(take[part]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(mine, theirs), pa.int32()), pa.array(np.maximum(mine, theirs), pa.int32()), pa.array(mine <= theirs), *(sent.column(c) for c in ("key", "data", "copies"))],
-                    ["a", "b", "left", "key", "data", "copies"])
+            own = np.searchsorted(numbers, batch.column("cell").to_numpy())
+            coordinates = np.column_stack([batch.column(x).to_numpy() for x in points])
+            tile = first[own] + batch.column("key").to_numpy() % parts[own]
+            for cell in np.unique(own):
+                rows = np.flatnonzero(own == cell)
+                for some in np.array_split(rows, len(rows) // 1024 + 1):
+                    i, other = reached(coordinates[some], cell, low, high, reach)
+                    times = parts[other]
+                    take = np.repeat(some[i], times)
+                    theirs = np.arange(len(take)) - np.repeat(np.cumsum(times) - times - first[other], times)
+                    for start in range(0, len(take), 1 << 14):
+                        now = slice(start, start + (1 << 14))
+                        a, b, sent = tile[take[now]], theirs[now], batch.take(pa.array(take[now]))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.minimum(a, b), pa.int32()), pa.array(np.maximum(a, b), pa.int32()), pa.array(a <= b), *(sent.column(c) for c in ("key", "data", "copies"))],
+                            ["a", "b", "left", "key", "data", "copies"])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         same = key[0].as_py() == key[1].as_py()
@@ -161,10 +207,40 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_rows: i
         columns = list(zip(*rows, strict=True)) or [[], [], []]
         return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("key", "other", "links"), columns, strict=True)})
 
-    found = stored(placed.mapInArrow(deal, schema).groupBy("a", "b").applyInArrow(compare, "key long, other long, links long"), "links")
+    return placed.mapInArrow(deal, "a int, b int, `left` boolean, key long, data binary, copies long").groupBy("a", "b").applyInArrow(compare, _LINKS)
+
+
+def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_bytes: int = TILE_BYTES) -> DataFrame:
+    """Link all vectors whose cosine, in double precision, is ``threshold`` or more.
+
+    Needs ``vec_id`` and ``embedding``.  Returns one row per input row:
+    vec_id, n_links (other rows linked directly), component_id (smallest
+    vec_id reachable over links, itself included) and kept (whether that is
+    the row's own).  Vectors that are null or zero, or hold null, NaN or
+    infinite components link with nothing; others only with vectors of their
+    own length.  Each length is compared by itself, so a table should hold
+    few.  Equal vectors are compared once.  An empty table gives none.
+    """
+    values = F.col("embedding").cast("array<double>")
+    sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(sound, values).alias("v"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = [None if v is None else np.array(v, np.float64).tobytes() for v in batch.column("v").to_pylist()]
+            keys = [None if d is None else int.from_bytes(hashlib.blake2b(d, digest_size=8).digest(), "little", signed=True) for d in data]
+            yield pa.RecordBatch.from_pydict({"vec_id": batch.column("vec_id"), "key": pa.array(keys, pa.int64()), "data": pa.array(data, pa.binary())})
+
+    rows = stored(rows.mapInArrow(pack, "vec_id long, key long, data binary"), "vectors")
+    distinct = stored(rows.where("key is not null").groupBy("key").agg(F.first("data").alias("data"), F.count("*").alias("copies")), "distinct")
+    size = F.octet_length("data")
+    found = embeddings.sparkSession.createDataFrame([], _LINKS)
+    for length in distinct.groupBy(size.alias("bytes")).count().where("count > 1").orderBy("bytes").collect():
+        found = found.unionByName(_links(distinct.where(size == length["bytes"]), length["bytes"] // 8, threshold, tile_bytes))
+    found = stored(found, "links")
     labels = connected_components(found.where("other is not null"), "key", "other").withColumnRenamed("node", "key")
     totals = found.groupBy("key").agg(F.sum("links").alias("links"))
-    classes = placed.select("key", "copies").join(totals, "key", "left").join(labels, "key", "left").select(
+    classes = distinct.select("key", "copies").join(totals, "key", "left").join(labels, "key", "left").select(
         "key", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "key").alias("label"))
     members = rows.select("vec_id", "key").join(classes, "key", "left")
     least = members.where("label is not null").groupBy("label").agg(F.min("vec_id").alias("least"))

@@ -79,25 +79,40 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{n: 0 for n in range(41)}, 100: 100, 101: 100}
 
 
-@pytest.mark.parametrize("tile", [4096, 20])
+@pytest.mark.parametrize("tile", [4096, 20])  # vectors in a tile
 def test_near_duplicate_vectors_match_brute_force(spark, tile):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(6, 24))
     vectors = [list(map(float, centres[k % 6] + rng.normal(size=24) * 0.25)) for k in range(120)]
-    vectors += [vectors[0], [2 * x for x in vectors[0]], None, [0.0] * 24, [float("nan")] + [1.0] * 23, [1.0, None] * 12, [1.0, 2.0]]
+    vectors += [vectors[0], [2 * x for x in vectors[0]], None, [0.0] * 24, [float("nan")] + [1.0] * 23, [1.0, None] * 12, [1.0, 2.0], [3.0], [2.0, 4.0], [2.0, -1.0]]
     df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
     usable = range(122)
     x = np.array([vectors[n] for n in usable])
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    links = [(a, b) for a, b in itertools.combinations(usable, 2) if x[a] @ x[b] >= 0.95]
+    links = [(a, b) for a, b in itertools.combinations(usable, 2) if x[a] @ x[b] >= 0.95] + [(126, 128)]
     want = smallest_reachable(range(len(vectors)), links)
-    got = embedding_tiles.near_duplicates(df, tile_rows=tile).collect()
+    got = embedding_tiles.near_duplicates(df, tile_bytes=tile * 24 * 8).collect()
     assert len(got) == len(vectors)
     assert links
     for r in got:
         assert (r["n_links"], r["component_id"]) == (sum(r["vec_id"] in link for link in links), want[r["vec_id"]])
 
 
+def test_clustered_vectors_reach_few_cells():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(400, 16))
+    copies = []
+    for clusters in (100, 400):
+        x = np.repeat(centres[:clusters], 30, axis=0) + rng.normal(size=(clusters * 30, 16)) * 0.02
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        own = embedding_tiles.Cells(x, clusters // 2).of(x)
+        low, high = (np.array([f(x[own == c], axis=0) for c in range(clusters // 2)]) for f in (np.min, np.max))
+        found = [embedding_tiles.reached(x[own == c], c, low, high, 0.1**0.5) for c in range(clusters // 2)]
+        assert all(len(set(i)) == (own == c).sum() for c, (i, _) in enumerate(found))
+        copies.append(sum(len(i) for i, _ in found) / len(x))
+    assert max(copies) < 4  # of 50 and 200 cells
+
+
 def test_bpe_round_trip(spark):
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(RANKS, "rb"))}
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
