@@ -234,7 +234,7 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.95, tile_bytes:
     rows = stored(rows.mapInArrow(pack, "vec_id long, key long, data binary"), "vectors")
     distinct = stored(rows.where("key is not null").groupBy("key").agg(F.first("data").alias("data"), F.count("*").alias("copies")), "distinct")
     size = F.octet_length("data")
-    found = embeddings.sparkSession.createDataFrame([], _LINKS)
+    found = distinct.where(F.lit(False)).select("key", F.col("key").alias("other"), F.col("copies").alias("links"))
     for length in distinct.groupBy(size.alias("bytes")).count().where("count > 1").orderBy("bytes").collect():
         found = found.unionByName(_links(distinct.where(size == length["bytes"]), length["bytes"] // 8, threshold, tile_bytes))
     found = stored(found, "links")

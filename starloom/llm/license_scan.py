@@ -45,15 +45,37 @@ PHRASES = (
     Notice("gpl", "general public license", exact=True),
     Notice("reserved", "all rights reserved", exact=True),
 )
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation, either version {} of the License"
+_CREATIVE_COMMONS = "This work is licensed under a Creative Commons {} 4.0 International License"
+#: Short notices and the standard ones that authors put into their files.
 NOTICES = (
+    Notice("agpl-3", _GNU.format("Affero General Public", "3"), ("affero general public license", "version 3")),
     Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", ("apache license", "2 0")),
+    Notice("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", ("except in compliance with the license", "apache org licenses license 2 0")),
+    Notice("boost-1.0", "Distributed under the Boost Software License, Version 1.0", ("boost software license",)),
     Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted", ("source and binary forms",)),
+    Notice("bsd-3", "may be used to endorse or promote products derived from this software without specific prior written permission", ("endorse or promote products", "prior written permission")),
+    Notice("cc-by-4.0", _CREATIVE_COMMONS.format("Attribution"), ("commons attribution 4 0",)),
     Notice("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
+    Notice("cc-by-nc", _CREATIVE_COMMONS.format("Attribution-NonCommercial"), ("attribution noncommercial 4 0",)),
+    Notice("cc-by-nc-nd", _CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivatives"), ("attribution noncommercial noderivatives",)),
+    Notice("cc-by-nc-sa", _CREATIVE_COMMONS.format("Attribution-NonCommercial-ShareAlike"), ("attribution noncommercial sharealike",)),
+    Notice("cc-by-nd", _CREATIVE_COMMONS.format("Attribution-NoDerivatives"), ("attribution noderivatives",)),
     Notice("cc-by-sa", "Licensed under CC BY-SA 4.0", ("cc by sa",)),
+    Notice("cc-by-sa", _CREATIVE_COMMONS.format("Attribution-ShareAlike"), ("attribution sharealike",)),
+    Notice("cc0", "has waived all copyright and related or neighboring rights to this work", ("waived all copyright", "neighboring rights")),
+    Notice("epl-2.0", "made available under the terms of the Eclipse Public License 2.0", ("eclipse public license", "2 0")),
+    Notice("gpl-2", _GNU.format("General Public", "2"), ("gnu general public license", "version 2 of")),
     Notice("gpl-3", "licensed under the GNU General Public License, version 3", ("general public license", "version 3")),
+    Notice("gpl-3", _GNU.format("General Public", "3"), ("gnu general public license", "version 3")),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", ("for any purpose with or without fee",)),
+    Notice("lgpl-2.1", _GNU.format("Lesser General Public", "2.1"), ("lesser general public license", "version 2 1")),
+    Notice("lgpl-3", _GNU.format("Lesser General Public", "3"), ("lesser general public license", "version 3")),
     Notice("mit", "Released under the MIT License", ("mit license",)),
     Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", ("permission is hereby granted", "free of charge")),
     Notice("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", ("mozilla public license",)),
+    Notice("unlicense", "This is free and unencumbered software released into the public domain", ("unencumbered software", "public domain")),
+    Notice("zlib", "In no event will the authors be held liable for any damages arising from the use of this software", ("authors be held liable", "use of this software")),
 )
 
 
@@ -115,8 +137,9 @@ def scan_licenses(documents: DataFrame, notices: Sequence[Notice] = PHRASES + NO
     Needs ``doc_id`` and ``text``; returns one row per input row: doc_id,
     n_words, and ``notices``, an array of label, start (first word, from 0),
     words, score (share of the notice's words that stand there) and exact, in
-    order of start.  A null text counts as empty.  How rare a word is follows
-    from all texts.
+    order of start.  A null text counts as empty, repeated rows are each
+    scanned, and an empty table gives none.  How rare a word is follows from
+    all texts.
     """
     vocabulary = sorted({w for n in notices for w in _split(n.text)})
     number = {w: k for k, w in enumerate(vocabulary)}

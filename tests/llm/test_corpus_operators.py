@@ -157,6 +157,20 @@ def test_license_notices(spark):
     assert "apache-2.0" in dict(got[4])
 
 
+def test_every_known_notice_is_told_from_its_relatives(spark):
+    notices = license_scan.NOTICES
+    texts = [f"made up words {n.text} and more of them" for n in notices]
+    texts += [" ".join(re.findall(r"\w+", n.text)[::-1]) for n in notices]  # the same words, but no notice
+    texts += [f"{'filler ' * 50_000}{notices[0].text}"] * 2
+    df = spark.createDataFrame([(k, t, "clash", -1) for k, t in enumerate(texts)], "doc_id long, text string, notices string, n_words int")
+    rows = {r["doc_id"]: [n for n in r["notices"] if not n["exact"]] for r in license_scan.scan_licenses(df).collect()}
+    for k, notice in enumerate(notices):
+        assert {(n["label"], n["start"], n["score"]) for n in rows[k]} == {(notice.label, 3, 1.0)}
+        assert rows[len(notices) + k] == []
+    assert [[(n["label"], n["start"]) for n in rows[2 * len(notices) + k]] for k in (0, 1)] == [[(notices[0].label, 50_000)]] * 2
+    assert license_scan.scan_licenses(df.limit(0)).count() == 0
+
+
 def test_slots_balance_and_versions(spark, tmp_path):
     records = slots.with_slots(documents(spark, ODD * 30), 64)
     sizes, rows = slots.slot_usage(records, 64)
