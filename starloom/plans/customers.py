@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import fold, month_start
-from starloom.operators.modeling import keep_keys, number_rows
+from starloom.operators.modeling import keep_keys, materialize, number_rows
 from starloom.plans.reports import total
 
 MISSING = "n/a"
@@ -116,7 +116,8 @@ def rfm_scores(sales: DataFrame, customers: DataFrame) -> DataFrame:
     buyers = _dated_lines(sales).groupBy("sls_cust_id").agg(
         F.max("sls_order_dt").alias("last_order_date"), F.count_distinct("sls_ord_num").alias("orders"), total("sls_sales").alias("revenue"),
     )
-    buyers = keep_keys(buyers, customers.select("cst_id"), "sls_cust_id").withColumnRenamed("sls_cust_id", "cst_id")
+    # Stored, as the count, three sorts and the result all read them.
+    buyers = materialize(keep_keys(buyers, customers.select("cst_id"), "sls_cust_id").withColumnRenamed("sls_cust_id", "cst_id"))
     n = buyers.count()
     places = [-(-k * n // SCORES) for k in range(1, SCORES)] if n else []
 
