@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from starloom.llm.storage import Stored
 
 
+#: Tasks that the rows of one key can be dealt to in a join.
+SHARES = 256
+
+
 def _towards_minimum(edges: DataFrame, both_ways: bool) -> DataFrame:
     """Hang the neighbours of every node on the smallest of them.
 
@@ -48,3 +52,16 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         after = Stored(_towards_minimum(_towards_minimum(now.df, True), False), "edges")
         now.drop()
         now = after
+
+
+def join_spread(rows: DataFrame, figures: DataFrame, key: str) -> DataFrame:
+    """Left join of ``figures``, one row per ``key``, to rows of which very many may share one.
+
+    The rows of a key are dealt over ``SHARES`` shares, and its figures go to
+    those that have any.  So a key that a third of all rows hold is joined by
+    many tasks.  ``rows`` is read twice and should be stored.
+    """
+    share = F.pmod(F.xxhash64(*(c for c in rows.columns if c != key)), F.lit(SHARES)).cast("int")
+    dealt = rows.withColumn("share", share)
+    present = dealt.where(F.col(key).isNotNull()).select(key, "share").distinct()
+    return dealt.join(figures.join(present, key), [key, "share"], "left").drop("share")

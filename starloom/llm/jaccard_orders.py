@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components
+from starloom.llm.components import connected_components, join_spread
 from starloom.llm.hashing import mix, shingle_hashes, word_hashes
 from starloom.llm.storage import stored
 from starloom.llm.sums import sum_over_tasks
@@ -342,8 +342,8 @@ def similar_groups(
 
     prints = stored(documents.mapInArrow(fingerprints, "doc_id long, text_key long, n_shingles long, first array<long>"), "fingerprints")
     labels = connected_components(_verified(documents, prints, orders, chunk_shingles))
-    rows = prints.join(labels, F.col("text_key") == F.col("node"), "left").select(
+    rows = join_spread(prints.select("doc_id", "n_shingles", "text_key"), labels.withColumnRenamed("node", "text_key"), "text_key").select(
         "doc_id", "n_shingles", F.coalesce("component", "text_key").alias("label"))
+    rows = stored(rows, "labelled")
     least = rows.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
-    return rows.join(least, "label", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+    return join_spread(rows, least, "label").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))

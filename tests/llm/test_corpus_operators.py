@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe_words, embedding_tiles, jaccard_orders, languages, length_buckets, license_scan, outliers, slots, toxicity, warc
-from starloom.llm.components import connected_components
+from starloom.llm.components import connected_components, join_spread
 from starloom.llm.storage import stored
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -79,6 +79,25 @@ def test_components_of_a_long_chain(spark):
     assert got == {**{n: 0 for n in range(41)}, 100: 100, 101: 100}
 
 
+def test_rows_of_a_hot_key_are_joined_by_many_tasks(spark):
+    rows = stored(spark.range(4000).select("id", F.when(F.col("id") < 3000, 7).when(F.col("id") < 3999, F.col("id")).alias("k")), "test-rows")
+    figures = spark.createDataFrame([(7, "hot"), (3500, "rare"), (9999, "absent")], "k long, figure string")
+    joined = join_spread(rows, figures, "k")
+    assert joined.columns == ["k", "id", "figure"]
+    got = {r["id"]: r["figure"] for r in joined.collect()}
+    assert got == {n: "hot" if n < 3000 else "rare" if n == 3500 else None for n in range(4000)}
+    assert joined.count() == 4000
+
+
+def test_a_passage_in_every_text_and_a_large_group_of_copies(spark):
+    passage = " ".join(f"common{n}" for n in range(30))
+    texts = [f"{passage} " + " ".join(f"t{n}w{k}" for k in range(40)) for n in range(150)]
+    texts += [f"{passage} " + " ".join(f"copy{k}" for k in range(60 + n % 3)) for n in range(300)]
+    df = stored(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "test-documents")
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_orders.similar_groups(df, chunk_shingles=500).collect()}
+    assert got == {n: min(n, 150) for n in range(450)}
+
+
 @pytest.mark.parametrize("tile", [4096, 20])  # vectors in a tile
 def test_near_duplicate_vectors_match_brute_force(spark, tile):
     rng = np.random.default_rng(1)
