@@ -6,6 +6,9 @@ import datetime as dt
 import random
 from itertools import combinations, permutations
 
+from pyspark.sql import functions as F
+
+from starloom.operators import discovery
 from starloom.operators.discovery import column_overlaps, keys_and_dependencies
 from starloom.operators.matching import same_people, smallest_reachable
 from starloom.plans.baskets import bought_together
@@ -84,3 +87,14 @@ def test_pairs_of_products_in_split_orders(spark):
         for a, b in combinations("abcdefgh", 2) if (n := len(held[a] & held[b]))}
     for part in (3, 1_000):
         assert {(r[0], r[1]): tuple(r[2:]) for r in bought_together(df, paired_items=part).collect()} == want
+
+
+def test_rare_repeats_are_seen_without_counting_all_rows(spark, monkeypatch):
+    """Columns a and b name a pair of rows that are far apart; a look at some rows must show that they are no key."""
+    monkeypatch.setattr(discovery, "FIRST_ROWS", 100)
+    counted = []
+    monkeypatch.setattr(discovery._Hashed, "identifying", lambda self, sets: counted.extend(sets) or [])
+    pair = F.col("id") % 30_000
+    rows = spark.range(60_000).select(F.floor(pair / 2).alias("a"), F.floor((pair + 1) / 2).alias("b"), "id")
+    assert ("t", "key", "id", None) in discovery.keys_and_dependencies(rows, "t")
+    assert not counted
