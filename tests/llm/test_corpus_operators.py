@@ -320,3 +320,10 @@ def test_word_numbers_do_not_depend_on_the_order_of_texts():
     assert numbered(texts) == numbered(texts[::-1])
     assert numbered(texts)[0][0] == b" b"
     assert numbered(texts)[2] != numbered([["a", " b", " c"], [], [" c", "a", " b"]])[2]
+
+
+def test_possible_ids_hold_all_given_and_few_others(spark):
+    ids = [-(2**63), -5, 0, 7, 2**40 + 3, 2**63 - 1]
+    test = jaccard_orders.possibly_in(spark.createDataFrame([(i,) for i in ids], "doc_id long"))
+    passed = {r[0] for r in spark.createDataFrame([(i,) for i in [*ids, *range(100, 2100)]], "n long").where(test(F.col("n"))).collect()}
+    assert passed == set(ids)
