@@ -20,6 +20,9 @@ from starloom.session import checkpoint_dir
 # the largest key group is measured to hold at most this many rows.
 WINDOW_GROUP_ROWS = 2_000_000
 
+# Rows that :func:`spread` gives a task, on average.
+TASK_ROWS = 500_000
+
 # Folders written inside the innermost ``temporary_tables`` block.
 _written: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
@@ -146,6 +149,19 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key together, in parts of about ``TASK_ROWS`` rows.
+
+    A grouping by these keys, or by more columns, then runs where the rows
+    are.  It suits keys that are nearly as many as the rows: summing them
+    before the shuffle saves nothing and takes memory for every row of a file
+    split.  The number of parts follows the table, so what a task holds stays
+    the same however large the table and however few shuffle partitions the
+    session has.  ``df`` is counted first, which costs little for a stored table.
+    """
+    return df.repartition(max(1, -(-df.count() // TASK_ROWS)), *keys)
+
+
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
     """Rows of the largest key group (a partially aggregated count)."""
     top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]

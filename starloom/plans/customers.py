@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import fold, month_start
-from starloom.operators.modeling import keep_keys, materialize, number_rows
+from starloom.operators.modeling import materialize, number_rows, spread
 from starloom.plans.reports import total
 
 MISSING = "n/a"
@@ -79,14 +79,24 @@ def _dated_lines(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("sls_order_dt").isNotNull() & F.col("sls_cust_id").isNotNull())
 
 
+def _of_customers(sums: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sums whose ``sls_cust_id`` is a clean customer's.
+
+    An inner join with distinct ids: Spark would move a semi-join before the
+    summing, where it sorts all order lines.
+    """
+    return sums.join(customers.select(F.col("cst_id").alias("sls_cust_id")).distinct(), "sls_cust_id")
+
+
 def cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """How many customers of each first-order month order again in later months.
 
     Lines are first summed per customer and month; only then do rows of one
     customer, one a month, come together.
     """
-    monthly = _dated_lines(sales).groupBy("sls_cust_id", month_start("sls_order_dt").alias("month")).agg(total("sls_sales").alias("revenue"))
-    monthly = keep_keys(monthly, customers.select("cst_id"), "sls_cust_id")
+    lines = spread(sales.select("sls_cust_id", "sls_order_dt", "sls_sales"), ["sls_cust_id"])
+    monthly = _dated_lines(lines).groupBy("sls_cust_id", month_start("sls_order_dt").alias("month")).agg(total("sls_sales").alias("revenue"))
+    monthly = _of_customers(monthly, customers)
     own = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
     since = (12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")).cast("int")
     cells = own.groupBy("cohort_month", since.alias("months_since")).agg(
@@ -111,13 +121,16 @@ def rfm_scores(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
     A score is 1 plus the number of fifths of all customers whose value is
     lower.  So it follows from four values of the sorted column, which are
-    found by a distributed sort; equal values share a score.
+    found by a distributed sort; equal values share a score.  Lines are summed
+    per order first, so a customer with very many orders is spread over tasks.
     """
-    buyers = _dated_lines(sales).groupBy("sls_cust_id").agg(
-        F.max("sls_order_dt").alias("last_order_date"), F.count_distinct("sls_ord_num").alias("orders"), total("sls_sales").alias("revenue"),
+    lines = spread(sales.select("sls_cust_id", "sls_ord_num", "sls_order_dt", "sls_sales"), ["sls_cust_id", "sls_ord_num"])
+    orders = _dated_lines(lines).groupBy("sls_cust_id", "sls_ord_num").agg(F.max("sls_order_dt").alias("order_date"), total("sls_sales").alias("revenue"))
+    buyers = orders.groupBy("sls_cust_id").agg(
+        F.max("order_date").alias("last_order_date"), F.count("sls_ord_num").alias("orders"), F.sum("revenue").alias("revenue"),
     )
     # Stored, as the count, three sorts and the result all read them.
-    buyers = materialize(keep_keys(buyers, customers.select("cst_id"), "sls_cust_id").withColumnRenamed("sls_cust_id", "cst_id"))
+    buyers = materialize(_of_customers(buyers, customers).withColumnRenamed("sls_cust_id", "cst_id"))
     n = buyers.count()
     places = [-(-k * n // SCORES) for k in range(1, SCORES)] if n else []
 
