@@ -3,7 +3,8 @@
 Each check returns a DataFrame of the offending or profiled rows; none raises
 or blocks a load.  Counting checks are plain aggregations with partial
 (map-side) aggregation, so a key holding a large share of the rows never
-reaches a single task whole.
+reaches a single task whole.  Only :func:`repeated_rows`, whose keys are whole
+rows, brings equal rows together first.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import fold
-from starloom.operators.modeling import keep_keys
+from starloom.operators.modeling import keep_keys, spread
 
 
 def key_counts(df: DataFrame, keys: Sequence[Column | str], name: str = "n") -> DataFrame:
@@ -101,7 +102,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 def repeated_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Distinct rows stored more than once (NULLs equal), with their copies."""
-    return key_counts(df, df.columns, name).where(F.col(name) > 1)
+    return key_counts(spread(df, df.columns), df.columns, name).where(F.col(name) > 1)
 
 
 def duplicate_folded(df: DataFrame, col: str) -> DataFrame:

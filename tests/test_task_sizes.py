@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starloom.operators import modeling
+from starloom.operators.quality import repeated_rows
 from starloom.plans import customers
 
 
@@ -35,3 +36,11 @@ def test_order_lines_are_summed_in_parts_before_they_meet_customers(spark, small
     assert sum(r.revenue for r in customers.rfm_scores(sales, ids).collect()) == sales.where("sls_cust_id < 5").count()
     for df in (stored[0], customers.cohort_retention(sales, ids)):
         assert _parts(df) == [rows // 10] and "LeftSemi" not in _plan(df)
+
+
+@pytest.mark.parametrize("rows", [40, 400])
+def test_repeated_rows_are_counted_in_parts(spark, small_parts, rows):
+    lines = spark.range(rows).selectExpr("nullif(id % 29, 3) AS a", "'x' AS b")
+    counts = repeated_rows(lines)
+    assert _parts(counts) == [rows // 10]
+    assert sum(r.copies for r in counts.collect()) == (22 if rows == 40 else 400)
