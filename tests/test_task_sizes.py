@@ -8,7 +8,7 @@ import pytest
 
 from starloom.operators import modeling
 from starloom.operators.quality import repeated_rows
-from starloom.plans import customers
+from starloom.plans import baskets, customers
 
 
 @pytest.fixture
@@ -44,3 +44,14 @@ def test_repeated_rows_are_counted_in_parts(spark, small_parts, rows):
     counts = repeated_rows(lines)
     assert _parts(counts) == [rows // 10]
     assert sum(r.copies for r in counts.collect()) == (22 if rows == 40 else 400)
+
+
+def test_only_large_orders_are_paired_by_a_join(spark, monkeypatch):
+    """The products of a usual order are brought together once and paired in place."""
+    stored = []
+    monkeypatch.setattr(baskets, "materialize", lambda df: stored.append(df) or df)
+    lines = spark.range(60).selectExpr("concat('SO', id div 3) AS sls_ord_num", "concat('P', id % 3) AS sls_prd_key")
+    large = spark.range(12).selectExpr("'SO-large' AS sls_ord_num", "concat('P', id) AS sls_prd_key")
+    pairs = {(r.product_a, r.product_b): r.orders_together for r in baskets.bought_together(lines.unionByName(large), paired_items=5).collect()}
+    assert len(pairs) == 66 and pairs["P0", "P1"] == 21 and pairs["P10", "P11"] == 1
+    assert {r.order_number for r in stored[-1].collect()} == {"SO-large"}
