@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.cleanse import fold, month_start
-from starloom.operators.modeling import lookup
+from starloom.operators.modeling import lookup, spread
 
 # Accuracy of the percentile sketch: rank error at most 1/ACCURACY of n.
 PERCENTILE_ACCURACY = 10_000
@@ -101,14 +101,16 @@ def customer_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def valid_versions(sales: DataFrame, products: DataFrame, version_columns: tuple[str, ...]) -> DataFrame:
+def valid_versions(sales: DataFrame, products: DataFrame, version_columns: tuple[str, ...], folded: bool = False) -> DataFrame:
     """Clean order lines matched to the product versions valid on their order date.
 
     A line matches a version with the same product number (compared through
     :func:`fold`) whose range ``[prd_start_dt, prd_end_dt]`` (open when the end
     is NULL) holds the order date.  An equi-join on the product number with
     the range as an extra condition; a line with no valid version (or no
-    order date) keeps one row with NULL version columns.
+    order date) keeps one row with NULL version columns.  ``folded`` says that
+    ``sls_prd_key`` is folded already: lines that lie together by it then stay
+    where they are.
     """
     versions = products.select(
         *version_columns, F.col("prd_key").alias("_v_key"),
@@ -117,7 +119,7 @@ def valid_versions(sales: DataFrame, products: DataFrame, version_columns: tuple
     in_range = (F.col("_v_start") <= F.col("sls_order_dt")) & (
         F.col("_v_end").isNull() | (F.col("sls_order_dt") <= F.col("_v_end"))
     )
-    return lookup(sales, versions, fold("sls_prd_key"), fold("_v_key"), extra=in_range).drop(
+    return lookup(sales, versions, F.col("sls_prd_key") if folded else fold("sls_prd_key"), fold("_v_key"), extra=in_range).drop(
         "_v_key", "_v_start", "_v_end"
     )
 
@@ -130,11 +132,12 @@ def margin_by_category_month(sales: DataFrame, products: DataFrame) -> DataFrame
     as for one listed under two categories, that with the latest start counts,
     then the smallest category id and version id.
     """
-    daily = sales.groupBy(fold("sls_prd_key").alias("sls_prd_key"), "sls_order_dt").agg(
+    lines = sales.select(fold("sls_prd_key").alias("sls_prd_key"), "sls_order_dt", "sls_sales", "sls_quantity")
+    daily = spread(lines, ["sls_prd_key"]).groupBy("sls_prd_key", "sls_order_dt").agg(
         F.count(F.lit(1)).alias("lines"), total("sls_sales").alias("revenue"), F.sum("sls_quantity").alias("quantity"),
     )
     age = F.datediff(F.lit("9999-12-31").cast("date"), "prd_start_dt")
-    matched = valid_versions(daily, products, ("cat_id", "prd_cost", "prd_start_dt", "prd_id")).groupBy(*daily.columns).agg(
+    matched = valid_versions(daily, products, ("cat_id", "prd_cost", "prd_start_dt", "prd_id"), folded=True).groupBy(*daily.columns).agg(
         F.min_by(F.struct("cat_id", "prd_cost"), F.struct(age, "cat_id", "prd_id")).alias("version")
     )
     out = matched.groupBy(F.col("version.cat_id").alias("cat_id"), month_start("sls_order_dt").alias("order_month")).agg(

@@ -8,7 +8,7 @@ import pytest
 
 from starloom.operators import modeling
 from starloom.operators.quality import repeated_rows
-from starloom.plans import baskets, customers
+from starloom.plans import baskets, customers, reports
 
 
 @pytest.fixture
@@ -55,3 +55,14 @@ def test_only_large_orders_are_paired_by_a_join(spark, monkeypatch):
     pairs = {(r.product_a, r.product_b): r.orders_together for r in baskets.bought_together(lines.unionByName(large), paired_items=5).collect()}
     assert len(pairs) == 66 and pairs["P0", "P1"] == 21 and pairs["P10", "P11"] == 1
     assert {r.order_number for r in stored[-1].collect()} == {"SO-large"}
+
+
+@pytest.mark.parametrize("rows", [40, 400])
+def test_margins_are_summed_in_parts(spark, small_parts, rows):
+    sales = spark.range(rows).selectExpr(
+        "concat('p', id % 20) AS sls_prd_key", "date'2024-01-01' AS sls_order_dt", "5 AS sls_sales", "1 AS sls_quantity")
+    products = spark.range(20).selectExpr(
+        "id AS prd_id", "concat('P', id) AS prd_key", "'C' AS cat_id", "2 AS prd_cost", "date'2023-01-01' AS prd_start_dt", "CAST(NULL AS date) AS prd_end_dt")
+    margins = reports.margin_by_category_month(sales, products)
+    assert _parts(margins) == [rows // 10]
+    assert [r.margin for r in margins.collect()] == [3 * rows]
