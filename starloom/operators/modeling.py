@@ -149,7 +149,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
     """Bring the rows of each key together, in parts of about ``TASK_ROWS`` rows.
 
     A grouping by these keys, or by more columns, then runs where the rows
@@ -157,9 +157,10 @@ def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     before the shuffle saves nothing and takes memory for every row of a file
     split.  The number of parts follows the table, so what a task holds stays
     the same however large the table and however few shuffle partitions the
-    session has.  ``df`` is counted first, which costs little for a stored table.
+    session has.  ``df`` is counted first, which costs little for a stored table,
+    unless ``rows`` says how many rows it has at most.
     """
-    return df.repartition(max(1, -(-df.count() // TASK_ROWS)), *keys)
+    return df.repartition(max(1, -(-(df.count() if rows is None else rows) // TASK_ROWS)), *keys)
 
 
 def largest_group(df: DataFrame, keys: Sequence[str]) -> int:

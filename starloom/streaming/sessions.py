@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.modeling import spread
 from starloom.plans.reports import total
 from starloom.plans.silver import clean_sales
 from starloom.sources.schemas import BRONZE
@@ -62,17 +63,26 @@ def start_sessions(spark: SparkSession, lines_dir: str, tables: SessionTables, f
 def sessions(sums: DataFrame, customers: DataFrame) -> DataFrame:
     """The sessions so far, for the customers whose ``cst_id`` is in ``customers``.
 
-    Dates are joined into sessions first: a customer has few of them, however
-    many lines they order.
+    An order counts in a session on its first date there, so the rows of an
+    order are brought together first.  Those of a customer meet only as sums
+    per date: a customer has few dates, however many orders.
     """
-    known = sums.join(customers.select(F.col("cst_id").alias("customer_id")).distinct(), "customer_id", "left_semi")
+    rows = sums.count()
+    by_order = Window.partitionBy("customer_id", "order_number").orderBy("order_date")
+    orders = spread(sums, ["customer_id", "order_number"], rows).groupBy("customer_id", "order_number", "order_date").agg(
+        F.sum("lines").alias("lines"), F.sum("amount").alias("amount")).withColumn("date_before", F.lag("order_date").over(by_order))
+    daily = orders.groupBy("customer_id", "order_date", "date_before").agg(
+        F.count("order_number").alias("orders"), F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
     by_date = Window.partitionBy("customer_id").orderBy("order_date")
     starts = F.coalesce(F.datediff("order_date", F.lag("order_date").over(by_date)) > GAP_DAYS, F.lit(True))
     first = F.last(F.when(F.col("starts"), F.col("order_date")), ignorenulls=True).over(by_date)
-    dates = known.select("customer_id", "order_date").distinct().withColumn("starts", starts).withColumn("first_order_date", first).drop("starts")
-    return known.join(dates, ["customer_id", "order_date"]).groupBy("customer_id", "first_order_date").agg(
-        F.max("order_date").alias("last_order_date"), F.count_distinct("order_number").alias("orders"),
+    new = F.col("date_before").isNull() | (F.col("date_before") < F.col("first_order_date"))
+    found = spread(daily, ["customer_id"], rows).withColumn("starts", starts).withColumn("first_order_date", first).groupBy(
+        "customer_id", "first_order_date").agg(
+        F.max("order_date").alias("last_order_date"), F.sum(F.when(new, F.col("orders")).otherwise(0)).alias("orders"),
         F.sum("lines").alias("lines"), F.sum("amount").alias("amount"))
+    # An inner join with distinct ids: Spark would move a semi-join before the summing.
+    return found.join(customers.select(F.col("cst_id").alias("customer_id")).distinct(), "customer_id")
 
 
 def stored_sessions(spark: SparkSession, tables: SessionTables, customers: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from starloom.plans.period_profiles import file_summaries, profile_period, trail
 from starloom.plans.reports import revenue_cube
 from starloom.plans.star_increments import GrowingStar
 from starloom.sources.schemas import BRONZE
-from starloom.streaming.sessions import SessionTables, order_sums, sessions, start_sessions, stored_sessions
+from starloom.streaming.sessions import SUMS, SessionTables, order_sums, sessions, start_sessions, stored_sessions
 
 D = dt.date
 
@@ -98,6 +98,21 @@ def test_sessions_from_a_restarted_stream(spark, tmp_path):
         assert a != b or (first - last).days > 30
 
 
+def test_an_order_counts_once_in_each_of_its_sessions(spark):
+    rng = random.Random(5)
+    rows = [(rng.randint(1, 4), D(2024, 1, 1) + dt.timedelta(rng.randrange(500)), f"O{rng.randrange(12)}", rng.randint(1, 3), rng.randint(0, 9)) for _ in range(150)]
+    expected = []
+    for customer in (1, 2, 3):
+        runs = []
+        for row in sorted(r for r in rows if r[0] == customer):
+            if not runs or (row[1] - runs[-1][-1][1]).days > 30:
+                runs.append([])
+            runs[-1].append(row)
+        expected += [(customer, run[0][1], run[-1][1], len({r[2] for r in run}), sum(r[3] for r in run), sum(r[4] for r in run)) for run in runs]
+    found = sessions(spark.createDataFrame(rows, SUMS), spark.createDataFrame([(1,), (2,), (3,), (3,), (9,)], "cst_id long"))
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_profiles_come_from_summaries(spark):
     rows = [(f"f{n % 4}", D(2024, 1 + n % 4, 5) if n % 4 < 3 else None, n % 300, f"p{n % 50}", n) for n in range(4000)]
     lines = spark.createDataFrame(rows, "file_name string, day date, sls_cust_id long, sls_prd_key string, sls_sales int")

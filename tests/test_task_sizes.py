@@ -9,6 +9,7 @@ import pytest
 from starloom.operators import modeling
 from starloom.operators.quality import repeated_rows
 from starloom.plans import baskets, customers, reports
+from starloom.streaming.sessions import sessions
 
 
 @pytest.fixture
@@ -66,3 +67,14 @@ def test_margins_are_summed_in_parts(spark, small_parts, rows):
     margins = reports.margin_by_category_month(sales, products)
     assert _parts(margins) == [rows // 10]
     assert [r.margin for r in margins.collect()] == [3 * rows]
+
+
+@pytest.mark.parametrize("rows", [40, 400])
+def test_orders_of_one_customer_are_spread_before_sessions_are_built(spark, small_parts, rows):
+    sums = spark.range(rows).selectExpr(
+        "id DIV 1000 + 7 AS customer_id", "date_add(date'2024-01-01', CAST(id % 4 AS int)) AS order_date", "concat('SO', id) AS order_number", "1L AS lines", "2L AS amount")
+    found = sessions(sums, spark.createDataFrame([(7,)], "cst_id long"))
+    assert [tuple(r)[3:] for r in found.collect()] == [(rows, rows, 2 * rows)]
+    assert _parts(found) == [rows // 10] * 2 and "LeftSemi" not in _plan(found)
+    keys = re.findall(r"RepartitionByExpression \[(.*?)\]", _plan(found))
+    assert [re.findall(r"[a-z_]+(?=#)", k) for k in keys] == [["customer_id"], ["customer_id", "order_number"]]
